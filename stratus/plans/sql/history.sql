@@ -1,4 +1,3 @@
-WITH
 long_files AS (
     SELECT source_path, count(year) AS n_year, count(month) AS n_month
     FROM obs_long GROUP BY source_path
@@ -131,4 +130,4 @@ flagged AS (
     SELECT v.station, v.date, v.year, v.month, v.day, v.element, v.value_c, v.windspeed,
            f.daily_flag, f.monthly_flag
     FROM valid v LEFT JOIN date_flags f ON v.station = f.station AND v.date = f.date
-),
+)

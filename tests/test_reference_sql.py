@@ -1,18 +1,16 @@
-"""History jobs against their reference SQL at sf0.01 and on the odd tables."""
+"""Jobs against their reference SQL at sf0.01 and on the odd tables (nulls, repeats, junk)."""
 
 from __future__ import annotations
 
 import pytest
 
 from stratus.plans import jobs
-from stratus.plans.sql import reference_sql
+from stratus.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_for
 
-CASES = ["flag_history", "monthly_anomaly_counts"]
 
-
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
