@@ -86,12 +86,14 @@ def reject_reason(body: Column) -> Column:
     bad_json: not a complete JSON object; no_current_weather: no
     ``current_weather`` object; no_time: time missing or null; bad_time: time
     not ``YYYY-MM-DDTHH:MM[:SS]`` without zone; no_temperature: temperature
-    missing, null or not a JSON number.
+    missing, null or not a JSON number. The body is parsed once; the second,
+    key-only scan that tells broken JSON from a valid object without
+    ``current_weather`` runs only for payloads without that object.
     """
     cw = parse_current_weather(body)
     time_text = cw.getField("time")
     return (
-        F.when(F.json_object_keys(body).isNull(), F.lit("bad_json"))
+        F.when(cw.isNull() & F.json_object_keys(body).isNull(), F.lit("bad_json"))
         .when(cw.isNull(), F.lit("no_current_weather"))
         .when(time_text.isNull(), F.lit("no_time"))
         .when(reading_time(time_text).isNull(), F.lit("bad_time"))
