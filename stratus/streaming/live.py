@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -38,11 +40,26 @@ def unique_deliveries(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame
     return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["payload_id"])
 
 
-def run_available(query_builder, checkpoint_dir: str, sink_dir: str | None = None, **options):
-    """Start a stream writer, process everything landed so far, and wait for it to stop."""
-    writer = query_builder.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+def run_available(query_builder, checkpoint_dir: str, sink_dir: str | None = None, flush_state: bool = False):
+    """Start a stream writer, process everything landed so far, and stop.
+
+    With ``flush_state`` the query runs with ordinary micro-batch triggers
+    until the input is drained, so that Spark also runs the data-less batch
+    that fires event-time timeouts after the watermark's last advance; an
+    ``availableNow`` trigger stops before that batch.
+    """
+    writer = query_builder.option("checkpointLocation", checkpoint_dir)
+    if not flush_state:
+        writer = writer.trigger(availableNow=True)
     query = writer.start(sink_dir) if sink_dir else writer.start()
-    query.awaitTermination()
+    if flush_state:
+        try:
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        query.awaitTermination()
     return query
 
 
@@ -157,7 +174,8 @@ def live_hourly_stats_stream(
     after which it can no longer change, and its state is dropped.
     """
     stream = read_payload_stream(spark, landing_dir, files_per_trigger)
-    readings = payloads.live_readings(stream, dedupe=False)
+    # Every landing advances the clock, including deliveries too late to count.
+    readings = payloads.live_readings(stream.withWatermark("received_at", DEDUPE_DELAY), dedupe=False)
     window_start = F.date_trunc("hour", F.col("time_utc")).cast("timestamp_ntz")
     close = ntz_to_timestamp(window_start) + F.expr(f"INTERVAL {late_limit_hours + 1} HOURS")
     keyed = (
@@ -165,11 +183,14 @@ def live_hourly_stats_stream(
         .withColumn("close_ts", close)
         .where(F.col("received_at") <= F.col("close_ts"))
         .withColumn("close_ms", (F.unix_micros("close_ts") / 1000).cast("long"))
-        .withWatermark("received_at", DEDUPE_DELAY)
         .select("station", "window_start", "time_utc", "payload_id", "temperature", "close_ms", "received_at")
     )
+    # Ship the state function by value, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stats = keyed.groupBy("station", "window_start").applyInPandasWithState(
         _hourly_window, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    run_available(stats.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
+    run_available(
+        stats.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir, flush_state=True
+    )
     return spark.read.parquet(sink_dir)
