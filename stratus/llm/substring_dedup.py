@@ -15,40 +15,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.text import map_batches, utf8, window_hashes, word_hashes
+from stratus.llm.text import map_batches, run_hashes, utf8, window_hashes, word_hashes
 from stratus.workspace import checkpoint_root
 
-ANCHOR = 8
+ANCHOR = 5
+_PLACE = np.uint64(0xFFFFFFFF)
 
 
-def anchored_paths(hashes: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of each path of a document's word hashes."""
+def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest value in each run of ``width`` values, the first of equals.
+
+    Values are compared by their upper half; the position takes the lower one.
+    """
+    lowest, covered = (values & ~_PLACE) | np.arange(len(values), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    return (lowest & _PLACE).astype(np.int64)
+
+
+def anchored_paths(hashes: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, hash of all words, first window and number of windows of each path of a document."""
     if len(hashes) < width:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     runs = window_hashes(hashes, anchor)
-    span = width - anchor + 1
-    at = np.lib.stride_tricks.sliding_window_view(runs, span).argmin(1) + np.arange(len(hashes) - width + 1)
+    at = smallest_in_windows(runs, width - anchor + 1)
     starts = np.flatnonzero(np.diff(at, prepend=-1))
-    return runs[at[starts]], starts, np.diff(starts, append=len(at))
-
-
-def path_hashes(hashes: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the words of each path."""
-    made = np.empty(len(starts), np.uint64)
-    for n in np.unique(windows):
-        chosen = windows == n
-        made[chosen] = window_hashes(hashes, width + int(n) - 1)[starts[chosen]]
-    return made
+    windows = np.diff(starts, append=len(at))
+    return runs[at[starts]], run_hashes(hashes, starts, starts + windows + width - 1), starts, windows
 
 
 def _paths(docs: DataFrame, width: int, anchor: int, kind: str) -> DataFrame:
     def find(batch: pa.RecordBatch) -> dict:
         found, counts = [], []
         for text in batch.column(1).to_pylist():
-            hashes = word_hashes((text or b"").split())
-            anchors, starts, windows = anchored_paths(hashes, width, anchor)
-            found.append((anchors, path_hashes(hashes, starts, windows, width), starts, windows))
-            counts.append(len(starts))
+            found.append(anchored_paths(word_hashes((text or b"").split()), width, anchor))
+            counts.append(len(found[-1][0]))
         anchors, paths, starts, windows = (np.concatenate(x) for x in zip(*found))
         ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
         return {"anchor": anchors.view(np.int64), "path": paths.view(np.int64), "id": ids, "start": starts, "windows": windows}
@@ -61,17 +64,17 @@ def repeated_spans(docs: DataFrame, width: int, anchor: int = ANCHOR) -> DataFra
     checkpoint_root(docs.sparkSession)
     kind = dict(docs.dtypes)["id"]
     paths = _paths(docs, width, anchor, kind)
-    met = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
-    shared = met.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
+    shared = paths.groupBy("anchor").count().where("count > 1").select("anchor")
     rows = paths.join(shared, "anchor").checkpoint()
 
     place = F.struct("id", "start")
-    firsts = rows.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("windows").alias("windows"), F.any_value("branches").alias("branches"))
+    firsts = rows.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("windows").alias("windows")).checkpoint()
     copied = rows.join(firsts.where("n > 1").select("anchor", "path", "first"), ["anchor", "path"]).where(~place.eqNullSafe(F.col("first")))
     whole = copied.select("id", "start", (F.col("start") + F.col("windows") + (width - 1)).alias("end"))
 
-    branching = firsts.where("branches").select("first.id", F.struct("first.start", "windows", "anchor").alias("path"))
-    windows = _windows(docs, branching.groupBy("id").agg(F.collect_list("path").alias("paths")), width, kind).checkpoint()
+    branching = firsts.join(firsts.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1"), "anchor")
+    wanted = branching.select("first.id", F.struct("first.start", "windows", "anchor").alias("path")).groupBy("id").agg(F.collect_list("path").alias("paths"))
+    windows = _windows(docs, wanted, width, kind)
     earliest = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(earliest, ["anchor", "window"]).where(~place.eqNullSafe(F.col("first")))
     return whole.union(later.select("id", "start", (F.col("start") + width).alias("end")))

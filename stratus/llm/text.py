@@ -47,18 +47,22 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash for each run of ``width`` consecutive words; empty if there are fewer words.
+def run_hashes(hashes: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash for each run of consecutive words from a start to an end.
 
-    The hash of a run depends on its words and their order, not on its position.
+    The hash depends on the words and their order, not on their position.
     """
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
-    up, down = _POWERS.get(len(hashes))
+    up, down = _POWERS.get(len(hashes) + 1)
     sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * up, out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * down[:n])
+    np.cumsum(hashes * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` consecutive words; empty if there are fewer words."""
+    if len(hashes) < width:
+        return np.empty(0, np.uint64)
+    return run_hashes(hashes, slice(0, len(hashes) - width + 1), slice(width, None))
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
