@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +44,19 @@ def gram_keys(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.
 def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """``key``, ``gram`` and its count ``n`` over all words of the UTF-8 texts in the only column."""
 
-    def count(batch: pa.RecordBatch) -> dict:
-        seen: Counter = Counter()
-        for text in batch.column(0).to_pylist():
-            seen.update((text or b"").split())
+    def count_some(texts: list[bytes | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        seen = Counter(chain.from_iterable((text or b"").split() for text in texts))
         if not seen:
-            return {"key": [], "gram": [], "n": []}
+            return np.empty(0, np.int64), [], np.empty(0, np.int64)
         keys, points, sizes = gram_keys([w.decode() for w in seen], order)
         keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        grams = np.ascontiguousarray(points[first]).view(f"<U{order}").ravel()
-        return {"key": keys, "gram": grams.tolist(), "n": np.bincount(which, np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), sizes)).astype(np.int64)}
+        times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), sizes)
+        return keys, np.ascontiguousarray(points[first]).view(f"<U{order}").ravel().tolist(), np.bincount(which, times).astype(np.int64)
+
+    def count(batch: pa.RecordBatch) -> dict:
+        texts = batch.column(0).to_pylist()
+        keys, grams, counts = zip(*(count_some(texts[i : i + 1000]) for i in range(0, len(texts), 1000)))
+        return {"key": np.concatenate(keys), "gram": list(chain.from_iterable(grams)), "n": np.concatenate(counts)}
 
     return map_batches(texts, count, "key long, gram string, n long").groupBy("key", "gram").agg(F.sum("n").alias("n"))
 
