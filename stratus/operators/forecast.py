@@ -4,7 +4,8 @@
   days after a station's last observation as climatology plus a damped
   persistence of the last departure: ``clim(d) + phi**h * a_last``. ``phi`` is
   the station's lag-one autocorrelation of daily departures, fitted by least
-  squares through the origin and clipped to [0, 1).
+  squares through the origin and clipped to [0, 1); a station that never
+  departs from its climatology has none.
 * :func:`predict_anomaly_flag` predicts the next day's daily flag from the
   station's empirical flag-to-flag transition frequencies (a first-order
   Markov chain with add-one smoothing).
@@ -42,7 +43,7 @@ def persistence(departures: DataFrame) -> DataFrame:
         "station", F.date_sub("date", 1).alias("date"), F.col("departure").alias("a1")
     )
     pairs = today.join(tomorrow, ["station", "date"])
-    phi = F.sum(F.col("a0") * F.col("a1")) / F.sum(F.col("a0") * F.col("a0"))
+    phi = F.try_divide(F.sum(F.col("a0") * F.col("a1")), F.sum(F.col("a0") * F.col("a0")))
     return pairs.groupBy("station").agg(
         F.least(F.greatest(F.coalesce(phi, F.lit(0.0)), F.lit(0.0)), F.lit(0.99)).alias("phi"),
         F.count(F.lit(1)).alias("pairs"),

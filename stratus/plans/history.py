@@ -1,8 +1,9 @@
 """The shared history plan: load, normalise, validate, summarise, baseline, flag.
 
 :class:`History` builds each stage lazily once, so jobs that need several
-stages share one logical plan and Spark can reuse the shuffle of the
-station-day summary between the baselines and the flags.
+stages share one logical plan. The station-day summary is written to the
+checkpoint folder when a stage first needs it; baselines, flags, the pivot and
+most reports read it from there instead of reading the observations again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from stratus.functions.columns import ANOMALY_THRESHOLD, DEFAULT_ZONE
 from stratus.operators import anomaly, live, normalize
 from stratus.sources import observations, payloads
 from stratus.sources.tables import read_table
+from stratus.workspace import checkpoint_root
 
 
 class History:
@@ -50,7 +52,8 @@ class History:
 
     @cached_property
     def days(self) -> DataFrame:
-        return anomaly.station_days(self.valid)
+        checkpoint_root(self.spark)
+        return anomaly.station_days(self.valid).checkpoint()
 
     @cached_property
     def lookup(self) -> DataFrame:

@@ -66,9 +66,9 @@ CURRENT_WEATHER_SCHEMA = T.StructType(
                     T.StructField("time", T.StringType()),
                     T.StructField("temperature", T.DoubleType()),
                     T.StructField("windspeed", T.DoubleType()),
-                    T.StructField("winddirection", T.IntegerType()),
-                    T.StructField("weathercode", T.IntegerType()),
-                    T.StructField("is_day", T.IntegerType()),
+                    T.StructField("winddirection", T.DoubleType()),
+                    T.StructField("weathercode", T.DoubleType()),
+                    T.StructField("is_day", T.DoubleType()),
                 ]
             ),
         )

@@ -8,8 +8,6 @@ the value of its folder.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +26,9 @@ def recover_partitions(
     of the file, it takes the integer after ``name=`` in the path, or null when
     there is none. Otherwise the file's own values stay, nulls included.
 
-    Only rows with a null in ``cols`` can change, so only those rows meet the
-    per-file statistics in a join; complete rows pass straight through. The
-    statistics are a partially aggregated count per file, which adaptive
-    execution broadcasts when small and splits by skew when a file is hot.
+    The statistics are a partially aggregated count per file, read from ``cols``
+    alone. Adaptive execution broadcasts them when they are small and splits a
+    hot file's rows otherwise.
     """
     present = [c for c in cols if c in df.columns]
     out = df
@@ -42,16 +39,12 @@ def recover_partitions(
         return out
 
     types = dict(df.dtypes)
-    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in present])
     stats = df.groupBy(path_col).agg(*[F.count(c).alias(f"_filled_{c}") for c in present])
-    complete_rows = out.where(~incomplete)
-    repaired = out.where(incomplete).join(stats, path_col, "left")
+    joined = out.join(stats, path_col, "left")
     for c in present:
         from_path = path_partition(F.col(path_col), c).cast(types[c])
-        repaired = repaired.withColumn(
-            c, F.coalesce(F.col(c), F.when(F.col(f"_filled_{c}") == 0, from_path))
-        )
-    return complete_rows.unionByName(repaired.select(*out.columns))
+        joined = joined.withColumn(c, F.coalesce(F.col(c), F.when(F.col(f"_filled_{c}") == 0, from_path)))
+    return joined.select(*out.columns)
 
 
 def load_long(spark: SparkSession, tables_dir: str) -> DataFrame:

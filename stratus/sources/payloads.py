@@ -15,12 +15,15 @@ from stratus.functions.columns import DEFAULT_ZONE, clean_double, localize_utc
 from stratus.schemas import CURRENT_WEATHER_SCHEMA
 
 # A reading time: UTC wall clock on minutes, optional seconds, no zone or offset.
-READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
 def parse_current_weather(body: Column) -> Column:
-    """The ``current_weather`` struct of a JSON body; null when the body is not usable JSON."""
-    return F.from_json(body, CURRENT_WEATHER_SCHEMA).getField("current_weather")
+    """The ``current_weather`` struct of a JSON body; null when the body is not usable JSON.
+
+    Numbers must be JSON numbers: text such as ``"Infinity"`` is none.
+    """
+    return F.from_json(body, CURRENT_WEATHER_SCHEMA, {"allowNonNumericNumbers": "false"}).getField("current_weather")
 
 
 def decode_live_payloads(payloads: DataFrame) -> DataFrame:
@@ -35,9 +38,9 @@ def decode_live_payloads(payloads: DataFrame) -> DataFrame:
         cw.getField("time").alias("time"),
         clean_double(cw.getField("temperature")).alias("temperature"),
         clean_double(cw.getField("windspeed")).alias("windspeed"),
-        cw.getField("winddirection").alias("winddirection"),
-        cw.getField("weathercode").alias("weathercode"),
-        cw.getField("is_day").alias("is_day"),
+        clean_double(cw.getField("winddirection")).try_cast("int").alias("winddirection"),
+        clean_double(cw.getField("weathercode")).try_cast("int").alias("weathercode"),
+        clean_double(cw.getField("is_day")).try_cast("int").alias("is_day"),
     )
 
 

@@ -15,13 +15,14 @@ def stream_ingest_archive(
 ) -> DataFrame:
     """Decode landed archive lines as they arrive and append Parquet partitioned by year and month.
 
-    Decoding is stateless, so each micro-batch is a projection and an explode;
+    Decoding is stateless. Each micro-batch is regrouped by year and month, so
+    it adds one file to each month that it touches;
     the file sink's commit log makes a restart resume exactly where it stopped.
     """
     reader = spark.readStream.schema(ARCHIVE_LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    long = decode_archive(reader.parquet(landing_dir))
+    long = decode_archive(reader.parquet(landing_dir)).repartition("year", "month")
     writer = long.writeStream.format("parquet").outputMode("append").partitionBy("year", "month")
     run_available(writer, checkpoint_dir, sink_dir)
     return read_partitioned_long(spark, sink_dir)

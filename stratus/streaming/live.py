@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stratus.functions.columns import ANOMALY_THRESHOLD, DEFAULT_ZONE, ntz_to_timestamp
 from stratus.operators import live
-from stratus.schemas import PAYLOAD_SCHEMA
+from stratus.schemas import LIVE_COLUMNS, PAYLOAD_SCHEMA
 from stratus.sources import payloads
 
-# Copies of one delivery share their received_at; this is how far out of
-# order deliveries may land and still be recognised as repeats.
-DEDUPE_DELAY = "1 hour"
 # Readings count toward an hour only if they land within this many hours after it.
 LATE_LIMIT_HOURS = 24
 
@@ -31,36 +24,51 @@ def read_payload_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def unique_deliveries(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each payload id once, however often and however late it is delivered again.
+def _create_folder(rows: DataFrame, folder: str, *partitions: str) -> None:
+    """Make sure that a table's folder exists, without adding rows to it."""
+    rows.limit(0).write.mode("append").partitionBy(*partitions).parquet(folder)
 
-    Copies carry the same ``received_at``; the watermark keeps only recent ids
-    in state, and a copy older than the watermark is dropped as late.
-    """
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["payload_id"])
 
+def run_available(writer, checkpoint_dir: str, sink_dir: str | None = None):
+    """Start a stream writer, process everything landed so far, and stop."""
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+    query = writer.start(sink_dir) if sink_dir else writer.start()
+    query.awaitTermination()
+    return query
 
-def run_available(query_builder, checkpoint_dir: str, sink_dir: str | None = None, flush_state: bool = False):
-    """Start a stream writer, process everything landed so far, and stop.
 
-    With ``flush_state`` the query runs with ordinary micro-batch triggers
-    until the input is drained, so that Spark also runs the data-less batch
-    that fires event-time timeouts after the watermark's last advance; an
-    ``availableNow`` trigger stops before that batch.
+def append_new_payloads(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_dir: str, checkpoint_dir: str
+) -> DataFrame:
+    """Append ``transform`` of every payload that the sink does not hold yet; returns the sink's rows.
+
+    ``transform`` gets payloads and returns rows with ``payload_id`` and
+    ``received_date``, at most one for each payload. Copies of a delivery share
+    ``received_at``, so repeats can only be among the rows of the same dates,
+    and only those are read back. Nothing is dropped for being late or out of
+    order, and no state is kept in memory. A batch that is retried replaces its
+    own earlier output.
     """
-    writer = query_builder.option("checkpointLocation", checkpoint_dir)
-    if not flush_state:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start(sink_dir) if sink_dir else writer.start()
-    if flush_state:
-        try:
-            query.processAllAvailable()
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    else:
-        query.awaitTermination()
-    return query
+    spark = stream.sparkSession
+    dated = F.to_date("received_at").alias("received_date")
+    empty = transform(spark.createDataFrame([], PAYLOAD_SCHEMA).select("*", dated)).withColumn("batch", F.lit(0).cast("long"))
+    _create_folder(empty, sink_dir, "batch", "received_date")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["payload_id"]).select("*", dated)
+        dates = [r[0] for r in fresh.select("received_date").distinct().collect()]
+        sink = batch.sparkSession.read.schema(empty.schema).parquet(sink_dir)
+        seen = sink.where((F.col("batch") != batch_id) & F.col("received_date").isin(dates))
+        rows = transform(fresh.join(seen.select("payload_id"), "payload_id", "left_anti"))
+        (
+            rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            .hint("rebalance", "received_date")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch", "received_date").parquet(sink_dir)
+        )
+
+    run_available(stream.writeStream.foreachBatch(append), checkpoint_dir)
+    return spark.read.schema(empty.schema).parquet(sink_dir)
 
 
 def score_live_stream(
@@ -69,15 +77,16 @@ def score_live_stream(
 ) -> DataFrame:
     """Score payloads as they land and append the scored rows to a Parquet sink.
 
-    ``lookup`` is the stored baseline table (a static side of a stream-static
-    join; store it first so each micro-batch reads it instead of recomputing
-    the history). Returns the sink contents.
+    ``lookup`` is the stored baseline table; store it first so each micro-batch
+    reads it instead of recomputing the history. Returns the sink contents.
     """
-    stream = unique_deliveries(read_payload_stream(spark, landing_dir, files_per_trigger))
-    readings = payloads.live_readings(stream, dedupe=False)
-    scored = live.score_live(readings, lookup, zone, threshold)
-    run_available(scored.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
-    return spark.read.parquet(sink_dir)
+
+    def score(new: DataFrame) -> DataFrame:
+        scored = live.score_live(payloads.live_readings(new, dedupe=False), lookup, zone, threshold)
+        return scored.join(new.select("payload_id", "received_date"), "payload_id")
+
+    stream = read_payload_stream(spark, landing_dir, files_per_trigger)
+    return append_new_payloads(stream, score, sink_dir, checkpoint_dir).select(*LIVE_COLUMNS)
 
 
 def live_stream_dedup(
@@ -85,80 +94,45 @@ def live_stream_dedup(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land payloads into a clean table holding each delivery once; bodies are kept as sent."""
-    stream = unique_deliveries(read_payload_stream(spark, landing_dir, files_per_trigger))
-    out = stream.select("payload_id", "station", "received_at", "body")
-    run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir)
-    return spark.read.parquet(sink_dir)
+    stream = read_payload_stream(spark, landing_dir, files_per_trigger)
+    return append_new_payloads(stream, lambda new: new, sink_dir, checkpoint_dir).select(*PAYLOAD_SCHEMA.names)
 
 
-def live_flag_counts_stream(
-    spark: SparkSession, scored_dir: str, sink_dir: str, checkpoint_dir: str
-) -> DataFrame:
+def live_flag_counts_stream(spark: SparkSession, scored_dir: str, counts_dir: str) -> DataFrame:
     """Running count of scored readings per station and daily flag.
 
-    Reads the sink of :func:`score_live_stream` as a stream (one row per
-    payload id), keeps the counts in the checkpointed state store and writes
-    the current totals after each micro-batch.
+    Reads the sink of :func:`score_live_stream`. Each of its batches is counted
+    once and kept under its number; only the newest counted one, which may have
+    been retried since, is counted again.
     """
-    from stratus.schemas import LIVE_COLUMNS
-
-    schema = spark.read.parquet(scored_dir).select(*LIVE_COLUMNS).schema
-    scored = spark.readStream.schema(schema).parquet(scored_dir)
-    counts = (
-        scored.where(F.col("daily_flag").isNotNull())
-        .groupBy("station", "daily_flag")
-        .agg(F.count(F.lit(1)).alias("readings"))
+    scored = spark.read.parquet(scored_dir).withColumn("batch", F.col("batch").cast("long"))
+    counted = scored.where(F.col("daily_flag").isNotNull()).groupBy("batch", "station", "daily_flag").agg(
+        F.count(F.lit(1)).alias("readings")
     )
+    _create_folder(counted, counts_dir, "batch")
+    stored = spark.read.schema(counted.schema).parquet(counts_dir)
+    newest = stored.agg(F.max("batch")).first()[0]
+    fresh = counted if newest is None else counted.where(F.col("batch") >= newest)
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(counts_dir)
+    totals = spark.read.schema(counted.schema).parquet(counts_dir)
+    return totals.groupBy("station", "daily_flag").agg(F.sum("readings").alias("readings"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_dir)
-
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
-    return spark.read.parquet(sink_dir)
-
-
-HOURLY_STATE = "times array<timestamp_ntz>, ids array<bigint>, temps array<double>, close_ms bigint"
-HOURLY_OUTPUT = (
-    "station string, window_start timestamp_ntz, readings bigint, mean_temp double, "
-    "min_temp double, max_temp double"
-)
-
-
-def _hourly_window(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Collect one station-hour's readings; emit its statistics once the hour is closed."""
-    station, window_start = key
-    if state.hasTimedOut:
-        times, ids, temps, _ = state.get
-        state.remove()
-        if temps:
-            s = pd.Series(list(temps), dtype="float64")
-            yield pd.DataFrame(
-                {
-                    "station": [station], "window_start": [window_start], "readings": [len(s)],
-                    "mean_temp": [s.mean()], "min_temp": [s.min()], "max_temp": [s.max()],
-                }
-            )
-        return
-    if state.exists:
-        times, ids, temps, close_ms = state.get
-        current = {t: (i, v) for t, i, v in zip(times, ids, temps)}
-    else:
-        current, close_ms = {}, None
-    for pdf in batches:
-        close_ms = int(pdf["close_ms"].iloc[0])
-        for t, i, v in zip(pdf["time_utc"], pdf["payload_id"], pdf["temperature"]):
-            t = pd.Timestamp(t).to_pydatetime()
-            if t not in current or i < current[t][0]:
-                current[t] = (int(i), float(v))
-    ordered = sorted(current.items())
-    state.update(
-        ([t for t, _ in ordered], [i for _, (i, _) in ordered], [v for _, (_, v) in ordered], close_ms)
+
+def hourly_stats(readings: DataFrame) -> DataFrame:
+    """Count, mean, minimum and maximum temperature per station and hour.
+
+    Payloads of the same station and reading time make one reading, with the
+    temperature of the smallest payload id.
+    """
+    reading = readings.groupBy("station", "window_start", "time_utc").agg(
+        F.min_by("temperature", "payload_id").alias("temperature")
+    )
+    return reading.groupBy("station", "window_start").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("temperature").alias("mean_temp"),
+        F.min("temperature").alias("min_temp"),
+        F.max("temperature").alias("max_temp"),
     )
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    return
-    yield
 
 
 def live_hourly_stats_stream(
@@ -167,30 +141,19 @@ def live_hourly_stats_stream(
 ) -> DataFrame:
     """Per station and UTC hour of reading time: count, mean, min and max temperature.
 
-    A reading counts when it lands at most ``late_limit_hours`` after its
-    hour ends; its temperature is that of its smallest payload id among the
-    payloads landed by then. The stream's clock is the landing time: an
-    hour's row is emitted once landings have moved past the hour's close,
-    after which it can no longer change, and its state is dropped.
+    A reading counts when it lands at most ``late_limit_hours`` after its hour
+    ends, whenever its file is read. The stream keeps the readings that count;
+    the statistics are taken from them, the latest hours included. An hour is
+    final once all landings up to its limit have been processed.
     """
-    stream = read_payload_stream(spark, landing_dir, files_per_trigger)
-    # Every landing advances the clock, including deliveries too late to count.
-    readings = payloads.live_readings(stream.withWatermark("received_at", DEDUPE_DELAY), dedupe=False)
     window_start = F.date_trunc("hour", F.col("time_utc")).cast("timestamp_ntz")
     close = ntz_to_timestamp(window_start) + F.expr(f"INTERVAL {late_limit_hours + 1} HOURS")
-    keyed = (
-        readings.withColumn("window_start", window_start)
-        .withColumn("close_ts", close)
-        .where(F.col("received_at") <= F.col("close_ts"))
-        .withColumn("close_ms", (F.unix_micros("close_ts") / 1000).cast("long"))
-        .select("station", "window_start", "time_utc", "payload_id", "temperature", "close_ms", "received_at")
-    )
-    # Ship the state function by value, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    stats = keyed.groupBy("station", "window_start").applyInPandasWithState(
-        _hourly_window, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    run_available(
-        stats.writeStream.format("parquet").outputMode("append"), checkpoint_dir, sink_dir, flush_state=True
-    )
-    return spark.read.parquet(sink_dir)
+
+    def counting(new: DataFrame) -> DataFrame:
+        return payloads.live_readings(new, dedupe=False).where(F.col("received_at") <= close).select(
+            "payload_id", "station", window_start.alias("window_start"), "time_utc", "temperature",
+            F.to_date("received_at").alias("received_date"),
+        )
+
+    stream = read_payload_stream(spark, landing_dir, files_per_trigger)
+    return hourly_stats(append_new_payloads(stream, counting, sink_dir, checkpoint_dir))

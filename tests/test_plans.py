@@ -22,3 +22,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     text = plan_text(jobs.normalize_layouts(spark, sf0001))
     assert "PushedFilters: [IsNotNull(datatype)" in text or "IsNotNull(datatype)" in text
     assert "ReadSchema: struct<station:string,year:string,month:string,day:string,datatype:string,value:double" in text
+
+
+@pytest.mark.parametrize("name, scans", [("monthly_anomaly_counts", 0), ("flag_history", 6)])
+def test_history_is_not_read_again_after_its_summary(spark, sf0001, name, scans):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert text.count("FileScan") <= scans

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratus.operators import live as live_ops
 from stratus.plans import jobs
 from stratus.plans.history import History
+from stratus.sources.payloads import live_readings
 from stratus.streaming import archive as archive_stream
 from stratus.streaming import baselines as baseline_stream
 from stratus.streaming import live as live_stream
@@ -45,8 +46,9 @@ def test_score_stream_restart_and_redelivery(spark, sf0001, scratch_dir):
     assert out.count() == out.select("payload_id").distinct().count()
     assert_same_rows(spark_rows(out), spark_rows(batch), batch.columns)
 
-    counts_sink, counts_ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "counts_ckpt")
-    counts = live_stream.live_flag_counts_stream(spark, sink, counts_sink, counts_ckpt)
+    counts_dir = os.path.join(scratch_dir, "counts")
+    live_stream.live_flag_counts_stream(spark, sink, counts_dir)
+    counts = live_stream.live_flag_counts_stream(spark, sink, counts_dir)
     expected = batch.where("daily_flag is not null").groupBy("station", "daily_flag").agg(
         F.count(F.lit(1)).alias("readings"))
     assert_same_rows(spark_rows(counts), spark_rows(expected), ["station", "daily_flag", "readings"])
@@ -64,6 +66,24 @@ def test_dedup_stream_keeps_each_delivery_once(spark, sf0001, scratch_dir):
     assert_same_rows(spark_rows(out), spark_rows(expected), ["payload_id", "station", "received_at", "body"])
 
 
+def test_files_out_of_order_lose_nothing(spark, sf0001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    payloads = _payloads(spark, sf0001)
+    lookup = History(spark, sf0001).lookup
+    seen = payloads.limit(0)
+    for n, months in enumerate([(5, 6), (1,), (12,), (3, 4), (1, 5)]):
+        part = payloads.where(F.month("received_at").isin(*months))
+        seen = seen.union(part)
+        _land(part, landing)
+        if n in (1, 4):
+            run = lambda job, *args: job(spark, landing, *args, os.path.join(scratch_dir, job.__name__), os.path.join(scratch_dir, job.__name__ + "_ckpt"), files_per_trigger=1)
+            kept = run(live_stream.live_stream_dedup)
+            scored = run(live_stream.score_live_stream, lookup)
+            assert_same_rows(spark_rows(kept), spark_rows(seen.dropDuplicates(["payload_id"])), ["payload_id", "station", "received_at", "body"])
+            expected = live_ops.score_live(live_readings(seen), lookup)
+            assert_same_rows(spark_rows(scored), spark_rows(expected), expected.columns)
+
+
 def test_hourly_stats_stream_matches_brute_force(spark, sf0001, scratch_dir):
     landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
     payloads = _payloads(spark, sf0001)
