@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.text import map_batches
 from stratus.llm.tokens import word_tokens
+from stratus.workspace import checkpoint_root
 
 LENGTHS = (1024, 2048, 4096, 8192)
 GROUP_DOCUMENTS = 4096
@@ -101,8 +102,9 @@ def pack_documents(counts: DataFrame, lengths: tuple[int, ...] = LENGTHS, id_col
     Documents are packed in groups of about ``group_documents``, dealt by a
     hash of id and size, so groups stay small however many documents there are.
     """
+    checkpoint_root(counts.sparkSession)
     longest = max(lengths)
-    rows = counts.select(F.col(id_col), F.col(size_col).cast("long").alias("_size")).where("_size > 0")
+    rows = counts.select(F.col(id_col), F.col(size_col).cast("long").alias("_size")).where("_size > 0").checkpoint()
     groups = max(1, -(-rows.count() // group_documents))
     kind = dict(counts.dtypes)[id_col]
 

@@ -62,12 +62,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
     )
 
 
-def with_starts(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def with_starts(rows: DataFrame, metadata: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Add ``start``, the number of ids of all documents before, to rows that have ``file`` and ``n_tokens``.
 
-    Only one row for each file is summed up in a single place.
+    ``metadata`` has the same two columns for all documents. Only one row for
+    each file is summed up in a single place.
     """
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("_tokens"))
+    files = metadata.groupBy("file").agg(F.sum("n_tokens").alias("_tokens"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_start"))
     within = Window.partitionBy("file").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -91,4 +92,4 @@ def token_checksums(spark: SparkSession, folder: str, id_col: str = "doc_id") ->
 
     kind = dict(rows.dtypes)[id_col]
     sums = map_batches(rows.select("file", id_col, "n_tokens", "tokens"), checksum, f"file int, `{id_col}` {kind}, n_tokens long, ids_crc32 long")
-    return with_starts(sums, id_col).select(id_col, "start", "n_tokens", "ids_crc32")
+    return with_starts(sums, rows.select("file", "n_tokens"), id_col).select(id_col, "start", "n_tokens", "ids_crc32")

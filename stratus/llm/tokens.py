@@ -15,20 +15,30 @@ from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 CHUNK_CHARS = 2_000_000
 #: Before a space that follows a word, wherever white space runs on.
 _CUT = re.compile(r"(?<=\S)(?= )")
-_RUNS = re.compile(r"\s |^ ")
-_PLAIN = re.compile(r" ?\S+")
+_RUNS = re.compile(r" (?<=\s )")
+#: Signs that make up a token run of their own behind a letter or digit.
+_SIGNS = ".,!?;:$%&*#"
 
 
 def cut(text: str) -> list[str]:
-    """The words of a text, each with the space before it; they join to the text again."""
-    if _RUNS.search(text):
-        return _CUT.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    """The words of a text as cache keys.
+
+    A word that follows a single space is its own key, without the space; any
+    other stretch of text is marked by a space in front.
+    """
+    if _RUNS.search(text) or text[:1] == " ":
+        return [" " + part for part in _CUT.split(text)]
+    words = text.split(" ")
+    words[0] = " " + words[0]
+    return words
+
+
+def _text_of(key: str) -> str:
+    return key[1:] if key[:1] == " " else " " + key
 
 
 class WordTokens:
@@ -39,35 +49,45 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        fresh = [w for w in words if w not in self.index]
-        if len(self.index) + len(fresh) > CACHED_WORDS:
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts one after another, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def _add(self, keys: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.index.update(zip(keys, range(len(self.index), len(self.index) + len(keys))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _gather(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words one after another, and how many each has."""
+        starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
+        return self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+    def _learn(self, keys: set[str]) -> None:
+        fresh = [k for k in keys if k not in self.index]
+        if len(self.index) + 2 * len(fresh) > CACHED_WORDS:
             self._forget()
-            fresh = list(words)
-        if not fresh:
-            return
-        plain = [w for w in fresh if _PLAIN.fullmatch(w)] if len(self._break) == 1 else []
-        other = list({*fresh}.difference(plain))
-        # Plain words are encoded together, one to a line: a line break is a token of its own there.
-        lines = ["\n".join(plain[i : i + 500]) + "\n" for i in range(0, len(plain), 500)]
-        joined = np.concatenate([np.empty(0, np.uint32), *self._encode(lines)])
-        breaks = joined == self._break[0]
-        sizes = np.diff(np.flatnonzero(breaks), prepend=-1) - 1
-        found = self._encode(other)
-        self.ids = np.concatenate([self.ids, joined[~breaks], *found])
-        ends = np.cumsum(np.concatenate([sizes, np.array([len(x) for x in found], np.int64)]))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
-        self.index.update(zip([*plain, *other], range(len(self.index), len(self.index) + len(fresh))))
+            fresh = list(keys)
+        # A word with signs behind it has the ids of the word and those of the signs.
+        stems = {k: k.rstrip(_SIGNS) for k in fresh if k[-1:] in _SIGNS}
+        joined = [k for k, stem in stems.items() if stem[-1:].isalnum()]
+        parts = {k for k in fresh if not stems.get(k, "")[-1:].isalnum()}
+        parts.update(stems[k] for k in joined)
+        parts.update(" " + k[len(stems[k]) :] for k in joined)
+        new = [k for k in parts if k not in self.index]
+        self._add(new, *self._encode(list(map(_text_of, new))))
+        if joined:
+            pairs = [self.index[x] for k in joined for x in (stems[k], " " + k[len(stems[k]) :])]
+            ids, sizes = self._gather(np.array(pairs, np.int64))
+            self._add(joined, ids, sizes.reshape(-1, 2).sum(1))
 
     def _chunks(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For texts taken some at a time: the indexes of all their words, and the number of words in each."""
@@ -87,10 +107,8 @@ class WordTokens:
         """The ids of each text, as the tokenizer gives them for the whole text."""
         made = []
         for words, counts in self._chunks(texts):
-            starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
-            at = np.concatenate([[0], np.cumsum(sizes)])
-            ids = self.ids[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])]
-            made += np.split(ids, at[np.cumsum(counts)[:-1]])
+            ids, sizes = self._gather(words)
+            made += np.split(ids, np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)[:-1]])
         return made
 
     def lengths(self, texts: list[str]) -> np.ndarray:
