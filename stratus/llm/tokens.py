@@ -15,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 CHUNK_CHARS = 2_000_000
 #: Before a space that follows a word, wherever white space runs on.
 _CUT = re.compile(r"(?<=\S)(?= )")
