@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -22,6 +23,11 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 _RUNS = re.compile(r" (?<=\s )")
 #: Signs that make up a token run of their own behind a letter or digit.
 _SIGNS = ".,!?;:$%&*#"
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SIGNS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: Letters, which are merged as one run with the space before them, and signs, which are the next.
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:$%&*#]*")
 
 
 def cut(text: str) -> list[str]:
@@ -55,6 +61,22 @@ class WordTokens:
         self.index: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, for plain words behind a space, which go to the merges without being cut up first."""
+        merge, signs = self.tokenizer.model.tokenize, {"": []}
+        ids, sizes, space = array("I"), array("q"), _BYTE_SIGNS[ord(" ")]
+        for word in words:
+            stem = word.rstrip(_SIGNS)
+            rest = word[len(stem) :]
+            if rest not in signs:
+                signs[rest] = [t.id for t in merge(rest)]
+            if not stem.isascii():
+                stem = stem.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            found = [t.id for t in merge(space + stem)] + signs[rest]
+            ids.extend(found)
+            sizes.append(len(found))
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts one after another, and how many each has."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -73,21 +95,13 @@ class WordTokens:
 
     def _learn(self, keys: set[str]) -> None:
         fresh = [k for k in keys if k not in self.index]
-        if len(self.index) + 2 * len(fresh) > CACHED_WORDS:
+        if len(self.index) + len(fresh) > CACHED_WORDS:
             self._forget()
             fresh = list(keys)
-        # A word with signs behind it has the ids of the word and those of the signs.
-        stems = {k: k.rstrip(_SIGNS) for k in fresh if k[-1:] in _SIGNS}
-        joined = [k for k, stem in stems.items() if stem[-1:].isalnum()]
-        parts = {k for k in fresh if not stems.get(k, "")[-1:].isalnum()}
-        parts.update(stems[k] for k in joined)
-        parts.update(" " + k[len(stems[k]) :] for k in joined)
-        new = [k for k in parts if k not in self.index]
-        self._add(new, *self._encode(list(map(_text_of, new))))
-        if joined:
-            pairs = [self.index[x] for k in joined for x in (stems[k], " " + k[len(stems[k]) :])]
-            ids, sizes = self._gather(np.array(pairs, np.int64))
-            self._add(joined, ids, sizes.reshape(-1, 2).sum(1))
+        plain = list(filter(_PLAIN.fullmatch, fresh))
+        others = list(filterfalse(_PLAIN.fullmatch, fresh))
+        self._add(plain, *self._merge(plain))
+        self._add(others, *self._encode(list(map(_text_of, others))))
 
     def _chunks(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For texts taken some at a time: the indexes of all their words, and the number of words in each."""
