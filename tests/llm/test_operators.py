@@ -23,6 +23,7 @@ from stratus.llm.secrets import scan_secrets, train_models
 from stratus.llm.sharding import communication_matrix, hypergeometric, shard_rows
 from stratus.llm.substring_dedup import remove_repeats
 from stratus.llm.token_files import token_checksums, write_tokens
+from stratus.llm.tokens import WordTokens
 from stratus.llm.url_filter import filter_urls
 from tests.llm import brute_force
 
@@ -159,6 +160,17 @@ def test_token_files_round_trip(spark, scratch_dir):
         start += len(ids)
 
 
+def test_words_give_the_ids_of_whole_texts():
+    draw = random.Random(5)
+    # Made-up pieces that tokenizers cut in different ways.
+    pieces = ["don't", "Größe,", "ÿ%%%", "word", "word!!", "word.'s", "x÷y", "ª", "12a", "&&&", "\n", "\t", " ", "\u00a0", "中文", "e\u0301", "a<|endoftext|>", "A" * 300, "\x00", "\x85", ",a", "😀", ""]
+    texts = ["".join(draw.choice(pieces) + draw.choice(["", " ", " ", "\n"]) for _ in range(draw.randrange(30))) for _ in range(2000)]
+    words = WordTokens(TOKENIZER)
+    whole = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in words.encode(texts)] == whole
+    assert words.lengths(texts).tolist() == [len(ids) for ids in whole]
+
+
 def test_quality(spark):
     docs = corpus()
     rows = quality_report(table(spark, docs)).orderBy("doc_id").collect()
