@@ -60,6 +60,16 @@ class WordTokens:
     def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        #: Whether each word was met again after the chunk that brought it.
+        self.again = np.zeros(0, bool)
+
+    def _forget_single(self) -> None:
+        """Forget the words that were met in one chunk only, or all if the others fill half the space."""
+        kept = np.flatnonzero(self.again)
+        keys, (ids, sizes) = list(self.index), self._gather(kept)
+        self._forget()
+        if len(kept) <= CACHED_WORDS // 2:
+            self._add([keys[i] for i in kept.tolist()], ids, sizes)
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode``, for plain words behind a space, which go to the merges without being cut up first."""
@@ -87,21 +97,25 @@ class WordTokens:
         self.index.update(zip(keys, range(len(self.index), len(self.index) + len(keys))))
         self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.again = np.concatenate([self.again, np.zeros(len(keys), bool)])
 
     def _gather(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words one after another, and how many each has."""
         starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
         return self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
-    def _learn(self, keys: set[str]) -> None:
+    def _learn(self, keys: set[str]) -> int:
+        """Encode the words that are not known yet; returns how many were."""
         fresh = [k for k in keys if k not in self.index]
         if len(self.index) + len(fresh) > CACHED_WORDS:
-            self._forget()
-            fresh = list(keys)
+            self._forget_single()
+            fresh = [k for k in keys if k not in self.index]
+        known = len(self.index)
         plain = list(filter(_PLAIN.fullmatch, fresh))
         others = list(filterfalse(_PLAIN.fullmatch, fresh))
         self._add(plain, *self._merge(plain))
         self._add(others, *self._encode(list(map(_text_of, others))))
+        return known
 
     def _chunks(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For texts taken some at a time: the indexes of all their words, and the number of words in each."""
@@ -112,9 +126,11 @@ class WordTokens:
                 chars += len(texts[end])
                 end += 1
             words = [cut(t) for t in texts[start:end]]
-            self._learn(set(chain.from_iterable(words)))
+            known = self._learn(set(chain.from_iterable(words)))
             counts = np.array([len(x) for x in words])
-            yield np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, counts.sum()), counts
+            found = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+            self.again[found[found < known]] = True
+            yield found, counts
             start = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

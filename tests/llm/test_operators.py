@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from stratus.llm import tokens
 from stratus.llm.decontamination import find_passages
 from stratus.llm.fm_index import FMIndex
 from stratus.llm.html_text import extract_text
@@ -160,7 +161,7 @@ def test_token_files_round_trip(spark, scratch_dir):
         start += len(ids)
 
 
-def test_words_give_the_ids_of_whole_texts():
+def test_words_give_the_ids_of_whole_texts(monkeypatch):
     draw = random.Random(5)
     # Made-up pieces that tokenizers cut in different ways.
     pieces = ["don't", "Größe,", "ÿ%%%", "word", "word!!", "word.'s", "x÷y", "ª", "12a", "&&&", "\n", "\t", " ", "\u00a0", "中文", "e\u0301", "a<|endoftext|>", "A" * 300, "\x00", "\x85", ",a", "😀", ""]
@@ -169,6 +170,11 @@ def test_words_give_the_ids_of_whole_texts():
     whole = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [ids.tolist() for ids in words.encode(texts)] == whole
     assert words.lengths(texts).tolist() == [len(ids) for ids in whole]
+    # A cache that overflows again and again, with few and with most of its words met twice.
+    monkeypatch.setattr(tokens, "CHUNK_CHARS", 300)
+    for size in (20, 400):
+        monkeypatch.setattr(tokens, "CACHED_WORDS", size)
+        assert [ids.tolist() for ids in WordTokens(TOKENIZER).encode(texts)] == whole
 
 
 def test_quality(spark):
