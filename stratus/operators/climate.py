@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.operators.quality import HIGH_C, LOW_C
+
+DAYS_PER_DECADE = 3652.5
+
 
 def monthly_anomaly_counts(date_flags: DataFrame) -> DataFrame:
     """Days per (station, year, month, daily_flag); each date carries one flag."""
@@ -163,3 +167,32 @@ def approx_tmax_quantiles(tmax_rows: DataFrame, accuracy: int = 1000) -> DataFra
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("station", "month", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
     )
+
+
+def station_trend(pivot: DataFrame) -> DataFrame:
+    """The warming trend of each station: the slope of its TMAX departures, in °C per decade.
+
+    ``pivot`` holds one row per station and date; implausible maxima are left
+    out. A departure is taken from the station's mean for the calendar day, so
+    the seasons cancel. Columns: station, days, trend_per_decade (null for a
+    single day) and std_error, the slope's ordinary standard error (null with
+    fewer than three days).
+    """
+    calendar_day = Window.partitionBy("station", "month", "day")
+    departures = pivot.where(F.col("TMAX").between(LOW_C, HIGH_C)).select(
+        "station",
+        (F.col("TMAX") - F.avg("TMAX").over(calendar_day)).alias("y"),
+        (F.datediff("date", F.lit("1970-01-01").cast("date")) / DAYS_PER_DECADE).alias("x"),
+    )
+    sums = departures.groupBy("station").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
+    )
+    slope = F.try_divide("sxy", "sxx")
+    residual = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))
+    error = F.sqrt(F.try_divide(residual, (F.col("days") - 2) * F.col("sxx")))
+    return sums.select(
+        "station", "days",
+        F.when(F.col("days") > 1, slope).alias("trend_per_decade"),
+        F.when(F.col("days") > 2, error).alias("std_error"),
+    )

@@ -16,11 +16,17 @@ no window spans a station, and reduce to per-station aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.quality import HIGH_C, LOW_C
+
 FLAGS = ("Above", "Average", "Below")
 DEFAULT_HORIZON = 7
+#: Forecasts are judged on dates from here on and fitted on those before.
+DEFAULT_CUTOFF = dt.date(2014, 1, 1)
 
 
 def _departures(pivot: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -139,3 +145,37 @@ def predict_anomaly_flag(date_flags: DataFrame) -> DataFrame:
         p["Average"].alias("p_average"),
         p["Below"].alias("p_below"),
     )
+
+
+def forecast_skill_report(pivot: DataFrame, cutoff: dt.date, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Held-out error of the TMAX forecast beside climatology and persistence.
+
+    Climatology and ``phi`` come from dates before ``cutoff`` only. Each later
+    date with a TMAX issues forecasts for the ``horizon`` days after it, judged
+    where the target has a TMAX and its calendar day a climatology. An issue
+    date without a climatology of its own counts as no departure. Columns:
+    station, lead_days, cases, mae_model, mae_climatology, mae_persistence.
+    """
+    days = pivot.where(F.col("TMAX").between(LOW_C, HIGH_C)).select("station", "date", "month", "day", "TMAX")
+    training = days.where(F.col("date") < F.lit(cutoff))
+    climatology = training.groupBy("station", "month", "day").agg(F.avg("TMAX").alias("mean"))
+    fitted = training.join(climatology, ["station", "month", "day"]).select(
+        "station", "date", (F.col("TMAX") - F.col("mean")).alias("departure")
+    )
+    held_out = days.where(F.col("date") >= F.lit(cutoff)).join(climatology, ["station", "month", "day"], "left")
+    issued = held_out.select(
+        "station",
+        F.col("TMAX").alias("last_tmax"),
+        F.coalesce(F.col("TMAX") - F.col("mean"), F.lit(0.0)).alias("last_departure"),
+        F.col("date").alias("issue_date"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("lead_days"),
+    ).withColumn("date", F.date_add("issue_date", F.col("lead_days")))
+    targets = held_out.where(F.col("mean").isNotNull()).select("station", "date", "TMAX", "mean")
+    cases = issued.join(targets, ["station", "date"]).join(persistence(fitted).select("station", "phi"), "station", "left")
+    model = F.col("mean") + F.pow(F.coalesce("phi", F.lit(0.0)), F.col("lead_days")) * F.col("last_departure")
+    return cases.groupBy("station", "lead_days").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.avg(F.abs(F.col("TMAX") - model)).alias("mae_model"),
+        F.avg(F.abs(F.col("TMAX") - F.col("mean"))).alias("mae_climatology"),
+        F.avg(F.abs(F.col("TMAX") - F.col("last_tmax"))).alias("mae_persistence"),
+    )

@@ -197,6 +197,18 @@ def forecast_daily_tmax(spark: SparkSession, tables_dir: str, horizon: int = 7)
     return forecast.forecast_daily_tmax(daily.pivot_daily(h.days), h.lookup, horizon)
 
 
+def forecast_skill_report(
+    spark: SparkSession, tables_dir: str, cutoff: dt.date = forecast.DEFAULT_CUTOFF
+) -> DataFrame:
+    """Error of the TMAX forecast on dates from ``cutoff`` on, per station and lead time."""
+    return forecast.forecast_skill_report(daily.pivot_daily(History(spark, tables_dir).days), cutoff)
+
+
+def station_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming trend of each station in °C per decade, with its standard error."""
+    return climate.station_trend(daily.pivot_daily(History(spark, tables_dir).days))
+
+
 def predict_anomaly_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most likely daily flag of the day after each station's last flagged day."""
     return forecast.predict_anomaly_flag(History(spark, tables_dir).date_flags)
