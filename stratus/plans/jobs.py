@@ -19,7 +19,7 @@ from stratus.plans.history import History
 from stratus.sources import archive, observations, payloads
 from stratus.sources.export import read_combined_csv, write_csv
 from stratus.sources.tables import read_table
-from stratus.schemas import LONG_COLUMNS
+from stratus.schemas import COMBINED_COLUMNS, COMBINED_SCHEMA, LONG_COLUMNS
 from stratus.workspace import work_dir
 
 
@@ -354,6 +354,18 @@ def combine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.combine_daily(h.flagged_days, h.scored())
 
 
+def store_combined(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the combined table by year, for the dashboard jobs to read instead of all history."""
+    archive.write_partitioned(combine_daily(spark, tables_dir), path, ("year",))
+
+
+def _combined(spark: SparkSession, tables_dir: str, stored: str | None) -> DataFrame:
+    """The combined table as :func:`store_combined` wrote it to ``stored``, or computed if that is None."""
+    if stored is None:
+        return combine_daily(spark, tables_dir)
+    return spark.read.schema(COMBINED_SCHEMA).parquet(stored).select(*COMBINED_COLUMNS)
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole refresh and export the combined table as CSV.
 
@@ -375,42 +387,46 @@ def read_combined_export(spark: SparkSession, tables_dir: str, output: str | Non
     return read_combined_csv(spark, path)
 
 
-def dashboard_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_latest_reading(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Each station's newest live reading."""
-    return views.latest_reading(combine_daily(spark, tables_dir))
+    return views.latest_reading(_combined(spark, tables_dir, stored))
 
 
 def dashboard_flag_counts(
-    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS
+    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS,
+    stored: str | None = None,
 ) -> DataFrame:
     """Rows per station and daily flag in the chosen period."""
-    return views.flag_counts(combine_daily(spark, tables_dir), year, month)
+    return views.flag_counts(_combined(spark, tables_dir, stored), year, month)
 
 
-def dashboard_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_years(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Years available in the combined table."""
-    return views.available_years(combine_daily(spark, tables_dir))
+    return views.available_years(_combined(spark, tables_dir, stored))
 
 
 def dashboard_period_table(
-    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS
+    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS,
+    stored: str | None = None,
 ) -> DataFrame:
     """Combined rows of the chosen period."""
-    return views.filter_period(combine_daily(spark, tables_dir), year, month)
+    return views.filter_period(_combined(spark, tables_dir, stored), year, month)
 
 
 def dashboard_temperature_series(
-    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS
+    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS,
+    stored: str | None = None,
 ) -> DataFrame:
     """TMAX and TMIN of the chosen period as a long series."""
-    return views.temperature_series(dashboard_period_table(spark, tables_dir, year, month))
+    return views.temperature_series(dashboard_period_table(spark, tables_dir, year, month, stored))
 
 
 def dashboard_precipitation_series(
-    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS
+    spark: SparkSession, tables_dir: str, year: int = views.DEFAULT_YEAR, month: int = views.ALL_MONTHS,
+    stored: str | None = None,
 ) -> DataFrame:
     """Precipitation of the chosen period."""
-    return views.precipitation_series(dashboard_period_table(spark, tables_dir, year, month))
+    return views.precipitation_series(dashboard_period_table(spark, tables_dir, year, month, stored))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stratus.plans import jobs
+from tests.compare import assert_same_rows, spark_rows
 
 
 def plan_text(df) -> str:
@@ -28,3 +29,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
 def test_history_is_not_read_again_after_its_summary(spark, sf0001, name, scans):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert text.count("FileScan") <= scans
+
+
+def test_dashboard_reads_the_chosen_year_of_a_stored_table(spark, sf0001, tmp_path):
+    stored = str(tmp_path / "combined")
+    jobs.store_combined(spark, sf0001, stored)
+    for name in ("dashboard_period_table", "dashboard_latest_reading", "dashboard_flag_counts"):
+        job = getattr(jobs, name)
+        found, expected = job(spark, sf0001, stored=stored), job(spark, sf0001)
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(spark_rows(found), spark_rows(expected), expected.columns)
+    text = plan_text(jobs.dashboard_period_table(spark, sf0001, stored=stored))
+    assert text.count("FileScan") == 1
+    assert "PartitionFilters: [isnotnull(year" in text
