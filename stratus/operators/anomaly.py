@@ -139,17 +139,22 @@ def monthly_baseline(days: DataFrame) -> DataFrame:
 
 
 def baseline_lookup(days: DataFrame) -> DataFrame:
+    """Both baselines of the station-day summary, joined by :func:`join_baselines`."""
+    return join_baselines(daily_baseline(days), monthly_baseline(days))
+
+
+def join_baselines(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Both baselines keyed by (station, month, day) for every day slot of a month with TMAX.
 
     A day without its own calendar-day mean still carries the monthly mean, so
     one equi-join gives a row both lookups. Size: at most 12 x 31 rows per station.
     """
-    monthly = monthly_baseline(days).select(
+    slots = monthly.select(
         "station", "month", "monthly_mean",
         F.explode(F.sequence(F.lit(1), F.lit(MAX_DAYS_IN_MONTH))).alias("day"),
     )
-    daily = daily_baseline(days).select("station", "month", "day", "daily_mean")
-    return monthly.join(daily, ["station", "month", "day"], "left").select(
+    means = daily.select("station", "month", "day", "daily_mean")
+    return slots.join(means, ["station", "month", "day"], "left").select(
         "station", "month", "day", "daily_mean", "monthly_mean"
     )
 

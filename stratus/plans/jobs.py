@@ -302,9 +302,18 @@ def payload_rejects(spark: SparkSession, tables_dir: str, output: str | None = N
     return spark.read.parquet(path)
 
 
-def score_live(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Flag every valid live reading against its station's history baselines."""
-    return History(spark, tables_dir).scored(zone)
+def score_live(
+    spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE, stored: tuple[str, str] | None = None
+) -> DataFrame:
+    """Flag every valid live reading against its station's history baselines.
+
+    ``stored`` names the folders that :func:`daily_baseline` and
+    :func:`monthly_baseline` wrote; with it, no history is read.
+    """
+    h = History(spark, tables_dir)
+    if stored is None:
+        return h.scored(zone)
+    return live.score_live(h.readings, anomaly.join_baselines(*map(spark.read.parquet, stored)), zone)
 
 
 def score_live_station_zones(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_dashboard_reads_the_chosen_year_of_a_stored_table(spark, sf0001, tmp_pa
     text = plan_text(jobs.dashboard_period_table(spark, sf0001, stored=stored))
     assert text.count("FileScan") == 1
     assert "PartitionFilters: [isnotnull(year" in text
+
+
+def test_scoring_with_stored_baselines_reads_no_history(spark, sf0001, tmp_path):
+    stored = str(tmp_path / "daily"), str(tmp_path / "monthly")
+    jobs.daily_baseline(spark, sf0001, stored[0])
+    jobs.monthly_baseline(spark, sf0001, stored[1])
+    found, expected = jobs.score_live(spark, sf0001, stored=stored), jobs.score_live(spark, sf0001)
+    assert plan_text(found).count("FileScan") == 3
+    assert_same_rows(spark_rows(found), spark_rows(expected), expected.columns)
