@@ -15,7 +15,8 @@ from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import pack_documents, token_counts
 from stratus.llm.quality import quality_report
 from stratus.llm.queries import tokenizer_file
-from stratus.llm.secrets import labelled_strings, scan_secrets, train_models
+from stratus.llm.secrets import scan_secrets, train_models
+from stratus.llm.string_samples import labelled_samples
 from stratus.sources.tables import read_table
 from stratus.workspace import fresh_dir
 
@@ -52,7 +53,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their secrets replaced by a mark."""
-    found = scan_secrets(docs, train_models(labelled_strings(docs)))
+    found = scan_secrets(docs, train_models(labelled_samples(spark)))
     return _with_text(docs, found.select("doc_id", F.col("redacted").alias("_new")))
 
 

@@ -16,8 +16,9 @@ from stratus.llm.html_text import extract_text
 from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import pack_documents, token_counts
 from stratus.llm.quality import quality_report
-from stratus.llm.secrets import labelled_strings, scan_secrets, train_models
+from stratus.llm.secrets import scan_secrets, train_models
 from stratus.llm.sharding import shard_rows
+from stratus.llm.string_samples import labelled_samples
 from stratus.llm.substring_dedup import remove_repeats
 from stratus.llm.token_files import token_checksums, write_tokens
 from stratus.llm.url_filter import filter_urls
@@ -63,9 +64,9 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The secrets of each document, by known patterns and by models trained on the documents' own strings."""
+    """The secrets of each document, by known patterns and by models of random and ordinary strings."""
     docs = read_table(spark, tables_dir, "documents")
-    found = scan_secrets(docs, train_models(labelled_strings(docs)))
+    found = scan_secrets(docs, train_models(labelled_samples(spark)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -94,22 +94,6 @@ def train_models(samples: DataFrame) -> MarkovModels:
     return MarkovModels(tables[1], tables[0])
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Samples from a corpus itself: strings that a known pattern gives away are secrets, other long strings are ordinary."""
-
-    def label(batch: pa.RecordBatch) -> dict:
-        strings, labels = [], []
-        for text in batch.column(0).to_pylist():
-            text = text or ""
-            known = known_spans(text)
-            for m in _STRING.finditer(text):
-                strings.append(m[0])
-                labels.append(any(a < m.end() and m.start() < b for a, b, _ in known))
-        return {"sample": strings, "secret": labels}
-
-    return map_batches(docs.select(F.col(text_col).cast("string")), label, "sample string, secret boolean")
-
-
 def scan_text(text: str, models: MarkovModels, likelier: float = LIKELIER) -> list[tuple[int, int, str]]:
     """All secrets of a text: start, end and kind, ``random`` for those that only the models find."""
     known = known_spans(text)

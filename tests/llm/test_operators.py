@@ -20,6 +20,7 @@ from stratus.llm.html_text import extract_text
 from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import LENGTHS, pack_documents
 from stratus.llm.quality import quality_report
+from stratus.llm.queries import secret_spans
 from stratus.llm.secrets import scan_secrets, train_models
 from stratus.llm.sharding import communication_matrix, hypergeometric, shard_rows
 from stratus.llm.substring_dedup import remove_repeats
@@ -120,6 +121,18 @@ def test_secret_models_on_held_out_strings(spark):
     assert [tuple(s) for s in rows[1000].spans] == [(0, 17, "assign")] and rows[1000].redacted == "[SECRET]"
 
 
+def test_planted_keys_are_found_however_often_they_occur(spark, scratch_dir):
+    rng = random.Random(8)
+    # Made-up keys: one in many copies, and many that occur once.
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=32)) for _ in range(200)]
+    docs = [(i, f"see {k} here") for i, k in enumerate(keys + keys[:1] * 100)]
+    docs += [(1000, "an internationalization_of_2_names and Donaudampfschifffahrtsgesellschaft 1234567890123456 " + "-" * 40)]
+    table(spark, docs).write.parquet(f"{scratch_dir}/documents.parquet")
+    spans = {r.doc_id: r.spans for r in secret_spans(spark, scratch_dir).collect()}
+    assert spans.pop(1000) == ""
+    assert sum(s == "random:4:36" for s in spans.values()) >= 0.98 * len(spans) and spans[0]
+
+
 def test_page_text(spark):
     page = "<html><body class='has-sidebar'><nav><a href=/>Home</a></nav>{}<footer>Imprint</footer></body></html>"
     pages = [
