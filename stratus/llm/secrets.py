@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +39,6 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, ("assign", "access", "hex")[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
-def candidates(text: str) -> Iterator[re.Match]:
-    """Long strings with letters and digits, which keys have and numbers and words have not."""
-    for m in _STRING.finditer(text):
-        if re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0]):
-            yield m
-
-
 def transitions(strings: list[str]) -> np.ndarray:
     """Counts of neighbouring characters in the strings, their ends included."""
     codes = _CODES[np.frombuffer((" " + " ".join(strings) + " ").encode("ascii", "replace"), np.uint8)]
@@ -97,7 +89,7 @@ def train_models(samples: DataFrame) -> MarkovModels:
 def scan_text(text: str, models: MarkovModels, likelier: float = LIKELIER) -> list[tuple[int, int, str]]:
     """All secrets of a text: start, end and kind, ``random`` for those that only the models find."""
     known = known_spans(text)
-    found = [(*m.span(), "random") for m in candidates(text) if not any(a < m.end() and m.start() < b for a, b, _ in known) and models.score(m[0]) >= likelier]
+    found = [(*m.span(), "random") for m in _STRING.finditer(text) if not any(a < m.end() and m.start() < b for a, b, _ in known) and models.score(m[0]) >= likelier]
     return sorted(known + found, key=lambda s: s[0]) if found else known
 
 

@@ -54,11 +54,14 @@ def random_key(draw: random.Random) -> str:
 
 
 def ordinary_string(draw: random.Random) -> str:
-    """A long string as texts have it: joined words, a file path or name, a number or one character repeated."""
+    """A long string as texts have it: joined words, a file path or name, a number, the alphabet or one character repeated."""
     kind = draw.randrange(20)
     if kind == 0:
         return draw.choice("-_=+/" * 10 + ascii_lowercase + ascii_uppercase + digits) * draw.randint(16, 80)
-    if kind <= 2:
+    if kind == 1:
+        start = draw.randrange(20)
+        return (ascii_lowercase + ascii_uppercase + digits)[start : start + draw.randint(16, 62)]
+    if kind <= 3:
         return "".join(draw.choices(digits, k=draw.randint(16, 24)))
     words = draw.choices(WORDS, k=draw.randint(3, 8))
     if kind <= 6:

@@ -23,6 +23,7 @@ from stratus.llm.quality import quality_report
 from stratus.llm.queries import secret_spans
 from stratus.llm.secrets import scan_secrets, train_models
 from stratus.llm.sharding import communication_matrix, hypergeometric, shard_rows
+from stratus.llm.string_samples import labelled_samples
 from stratus.llm.substring_dedup import remove_repeats
 from stratus.llm.token_files import token_checksums, write_tokens
 from stratus.llm.tokens import WordTokens
@@ -133,6 +134,18 @@ def test_planted_keys_are_found_however_often_they_occur(spark, scratch_dir):
     assert sum(s == "random:4:36" for s in spans.values()) >= 0.98 * len(spans) and spans[0]
 
 
+def test_keys_of_letters_and_long_words(spark):
+    rng = random.Random(9)
+    # Made-up keys without a digit.
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(100)]
+    words = """Donaudampfschifffahrtsgesellschaft Rindfleischetikettierung Arbeiterunfallversicherungsgesetz counterrevolutionaries electroencephalogram
+        uncharacteristically anticonstitutionnellement intergouvernementalisation electroencefalografista desproporcionadamente abcdefghijklmnopqrstuvwxyz
+        AbstractSingletonProxyFactoryBean MAXIMUM_ALLOWED_CONNECTIONS 4929348385146306""".split()
+    rows = scan_secrets(table(spark, list(enumerate(keys + words))), train_models(labelled_samples(spark))).collect()
+    found = {r.doc_id for r in rows if r.spans}
+    assert len(found & set(range(100))) >= 98 and not found - set(range(100))
+
+
 def test_page_text(spark):
     page = "<html><body class='has-sidebar'><nav><a href=/>Home</a></nav>{}<footer>Imprint</footer></body></html>"
     pages = [
