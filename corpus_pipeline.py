@@ -21,40 +21,59 @@ from stratus.sources.tables import read_table
 from stratus.workspace import fresh_dir
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own each, ``_row``, in the order of their ids; nulls come last.
+
+    Unique whole-number ids are such numbers. Where ids repeat or are null, the
+    rows are numbered and written, so that every later read sees the same numbers.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if dict(docs.dtypes)["doc_id"] in ("int", "bigint") and unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    folder = fresh_dir(spark, "numbered")
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _matching(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ids are among the verdicts."""
-    return docs.join(verdicts.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The numbered documents that are among the verdicts, without their numbers."""
+    return docs.join(verdicts.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def _with_text(docs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The documents with new texts (``doc_id``, ``_new``) where there are any, and their lengths in step."""
+    """The numbered documents with new texts (``_row``, ``_new``) where there are any, and their lengths in step."""
     text = F.coalesce("_new", "text")
     length = F.when(F.col("_new").isNull(), F.col("n_chars")).otherwise(F.length("_new"))
-    changed = docs.join(changes.where("_new IS NOT NULL"), "doc_id", "left")
-    return changed.withColumns({"text": text, "n_chars": length.cast(dict(docs.dtypes)["n_chars"])}).select(docs.columns)
+    changed = docs.join(changes.where("_new IS NOT NULL"), "_row", "left")
+    return changed.withColumns({"text": text, "n_chars": length.cast(dict(docs.dtypes)["n_chars"])}).select(docs.columns).drop("_row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _matching(docs, quality_report(docs).where("kept"))
+    rows = _numbered(spark, docs)
+    return _matching(rows, quality_report(rows, id_col="_row").where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all others."""
-    return _matching(docs, near_duplicates(docs).where("kept"))
+    rows = _numbered(spark, docs)
+    return _matching(rows, near_duplicates(rows, id_col="_row").where("kept"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that benchmark items contain; those with nothing left are dropped."""
-    found = find_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    cleaned = _with_text(docs, found.select("doc_id", F.col("cleaned").alias("_new")))
+    rows = _numbered(spark, docs)
+    found = find_passages(rows, read_table(spark, tables_dir, "benchmark"), id_col="_row")
+    cleaned = _with_text(rows, found.select("_row", F.col("cleaned").alias("_new")))
     return cleaned.where(F.length(F.trim("text")) > 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their secrets replaced by a mark."""
-    found = scan_secrets(docs, train_models(labelled_samples(spark)))
-    return _with_text(docs, found.select("doc_id", F.col("redacted").alias("_new")))
+    rows = _numbered(spark, docs)
+    found = scan_secrets(rows, train_models(labelled_samples(spark)), id_col="_row")
+    return _with_text(rows, found.select("_row", F.col("redacted").alias("_new")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
