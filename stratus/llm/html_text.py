@@ -2,7 +2,9 @@
 
 Markup is stripped so that every block of text becomes a line; links, forms and
 parts named as page furniture count as empty. Where the text length in a window
-of lines surges, content begins; where it dives to nothing, content ends.
+of lines surges, content begins; where it dives to nothing, content ends. Tags
+are further evidence: an article element with such a surge is the content, and
+short paragraphs and headings at the edge of a surge belong to it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ FURNITURE = frozenset("nav header footer aside form button select dialog menu".s
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose end tag is often left out; they hold blocks apart and are not tracked.
 OPEN = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
+#: Elements of running text, unlike the items and boxes that menus are made of.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -49,20 +53,20 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return any(p[0] not in ("has", "with", "no") and not (FURNITURE_NAMES - own).isdisjoint(p) for p in parts)
 
 
-def text_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
-    """The page's blocks in order: text, characters outside links, whether it stands in an article, whether it is furniture."""
-    blocks: list[tuple[str, int, bool, bool]] = []
+def text_blocks(page: str) -> list[tuple[str, int, bool, bool, bool]]:
+    """The page's blocks in order: text, characters outside links, and whether it is in an article, furniture, and running text."""
+    blocks: list[tuple[str, int, bool, bool, bool]] = []
     buffer: list[str] = []
     stack: list[tuple[str, bool]] = []
     hidden = article = linked = at = 0
-    link = False
+    link = prose = False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(buffer)).split())
         buffer.clear()
         if text:
-            blocks.append((text, max(0, len(text) - linked), article > 0, hidden > 0))
+            blocks.append((text, max(0, len(text) - linked), article > 0, hidden > 0, prose))
         linked = 0
 
     while at < len(page):
@@ -80,6 +84,7 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
                 link = not tag[1]
         elif name:
             close_block()
+            prose = name in PROSE and not tag[1]
             if tag[1]:
                 depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), len(stack))
                 for left, furniture in stack[depth:]:
@@ -97,28 +102,58 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     return blocks
 
 
+def content_lines(lengths: list[int], prose: list[bool], enough: int) -> list[tuple[int, int]]:
+    """First and last line of each stretch of content, by the text length in windows of lines.
+
+    A stretch begins with the line that makes a window reach ``enough``, or with
+    the running text right before it, and ends before a window without text.
+    Behind an empty line, short lines go on with it only if they are running text.
+    """
+    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[: len(lengths)]
+    found, at = [], 0
+    while at < len(lengths):
+        if sums[at] < enough or not lengths[at]:
+            at += 1
+            continue
+        start = end = at
+        floor = found[-1][1] + 1 if found else 0
+        while (before := next((i for i in range(start - 1, max(floor, start - WINDOW) - 1, -1) if lengths[i]), None)) is not None and prose[before]:
+            start = before
+        while (after := next((i for i in range(end + 1, min(len(lengths), end + 1 + WINDOW)) if lengths[i]), None)) is not None:
+            if after > end + 1 and not prose[after] and lengths[after] < enough:
+                break
+            end = after
+        found.append((start, end))
+        at = end + 1
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, one block to a line.
 
-    Furniture, and text outside the article where there is one, leaves a gap as
-    wide as the window of lines; between gaps all blocks are kept if the text
-    length surges in any window there.
+    Neighbouring blocks of furniture are one empty line, so an advert does not
+    end the text around it. If the text surges inside an article, all of the
+    article but its furniture is kept; else the windows of lines decide.
     """
-    blocks = text_blocks(page or "")
-    if any(article and not furniture for _, _, article, furniture in blocks):
-        blocks = [b for b in blocks if not (b[2] and b[3])]
-        outside = [not article for _, _, article, _ in blocks]
-    else:
-        outside = [furniture for _, _, _, furniture in blocks]
-    stretches: list[list[int]] = [[]]
-    for i, gap in enumerate(outside):
-        if gap:
-            stretches.append([])
-        else:
-            stretches[-1].append(i)
-    surges = [max(np.convolve([blocks[i][1] for i in s], np.ones(WINDOW)), default=0) if s else 0 for s in stretches]
-    enough = min(SURGE, max(surges))
-    return "\n".join(blocks[i][0] for s, surge in zip(stretches, surges) if surge >= enough for i in s)
+    lines: list[tuple[str, int, bool, bool]] = []
+    for text, length, article, furniture, prose in text_blocks(page or ""):
+        if not furniture:
+            lines.append((text, length, article, prose))
+        elif lines and lines[-1][0]:
+            lines.append(("", 0, False, False))
+    if not lines:
+        return ""
+
+    def surge(lengths: list[int]) -> int:
+        return int(np.convolve(lengths, np.ones(WINDOW, np.int64)).max())
+
+    lengths = [length for _, length, _, _ in lines]
+    enough = min(SURGE, surge(lengths))
+    inside = [(text, length) for text, length, article, _ in lines if article]
+    if inside and surge([length for _, length in inside]) >= enough:
+        return "\n".join(text for text, _ in inside)
+    spans = content_lines(lengths, [prose for *_, prose in lines], enough) if enough else [(0, len(lines) - 1)]
+    return "\n".join(text for a, b in spans for text, *_ in lines[a : b + 1] if text)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 from stratus.llm import tokens
 from stratus.llm.decontamination import find_passages
 from stratus.llm.fm_index import FMIndex
-from stratus.llm.html_text import extract_text
+from stratus.llm.html_text import extract_text, main_text
 from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import LENGTHS, pack_documents
 from stratus.llm.quality import quality_report
@@ -157,6 +157,17 @@ def test_page_text(spark):
     assert [r.text for r in rows] == ["A & B\nOne two three\nEnd.", ("Long text. " * 20).strip() + "\nShort.", "", "", "cut", "plain"]
 
 
+def test_page_text_begins_and_ends_with_the_surge():
+    long = "Long text. " * 20
+    advert = "<div class=ad><p>Buy</p><p>now</p><p>or</p><p>never</p></div>"
+    menu = "<div>Home</div><div>Products</div><div>Contact</div>"
+    links = "<ul>" + "<li><a href=/>More</a></li>" * 5 + "</ul>"
+    page = f"<body>{menu}<h1>Title</h1><p>By us</p><p>{long}</p>{advert}<p>The end.</p>{links}<div>Imprint</div></body>"
+    assert main_text(page).split("\n") == ["Title", "By us", long.strip(), "The end."]
+    assert main_text(f"<body>{menu}<div>{long}</div><p><a href=/>A source</a></p><p>{long}</p></body>").split("\n") == [long.strip(), "A source", long.strip()]
+    assert main_text(f"<body><article>Teaser</article>{links}<div>{long}</div></body>") == long.strip()
+
+
 def test_packing_keeps_every_token_once(spark):
     sizes = [1, 8192, 8193, 20000, 1000, 1024, 1024, 3000, 5000, 0, None] * 5
     rows = pack_documents(spark.createDataFrame(list(enumerate(sizes)), "doc_id long, n_tokens long"), group_documents=20).collect()
