@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.decontamination import find_passages
+from stratus.llm.filter_audit import audit_filters, later_copies, text_measures
 from stratus.llm.html_text import extract_text
 from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import pack_documents, token_counts
+from stratus.llm.personal_data import scan_personal_data
 from stratus.llm.quality import quality_report
 from stratus.llm.secrets import scan_secrets, train_models
 from stratus.llm.sharding import shard_rows
@@ -22,6 +24,7 @@ from stratus.llm.string_samples import labelled_samples
 from stratus.llm.substring_dedup import remove_repeats
 from stratus.llm.token_files import token_checksums, write_tokens
 from stratus.llm.url_filter import filter_urls
+from stratus.llm.vector_codes import codebook_digest, compress_vectors
 from stratus.sources.tables import read_table
 from stratus.workspace import fresh_dir
 
@@ -63,17 +66,17 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of each document, by known patterns and by models of random and ordinary strings."""
     docs = read_table(spark, tables_dir, "documents")
     found = scan_secrets(docs, train_models(labelled_samples(spark)))
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
     return found.select(
         "doc_id",
-        *map(count, ("assign", "access", "hex")),
+        *map(_count, ("assign", "access", "hex")),
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
@@ -115,3 +118,43 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
     )
     return shard_rows(rows, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove at each step of each order, for each language.
+
+    A: under 100 words; B: under 80 % distinct words; C: over 10 % capitals; D:
+    symbols of mark-up or code; E: a copy of a document with a smaller id.
+    """
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    docs = later_copies(text_measures(read_table(spark, tables_dir, "documents"), keep=("lang",)))
+    failures = {
+        "A": F.col("words") < 100,
+        "B": 100 * F.col("distinct_words") < 80 * F.col("words"),
+        "C": 100 * F.col("capitals") > 10 * F.col("chars"),
+        "D": F.col("symbols"),
+        "E": F.col("copied"),
+    }
+    counted = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return audit_filters(docs.join(labels, "doc_id", "left"), failures, counted, F.coalesce("lang", F.lit("")))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data of each document: addresses, cards, phone numbers, accounts and logins."""
+    kinds = ("email", "ip", "card", "phone")
+    return scan_personal_data(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *map(_count, kinds),
+        F.sha2(_listed(F.filter("spans", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as four bytes, with its error and that of all vectors of its label."""
+    coded, codebooks = compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    sums = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import permutations
+from math import floor
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLDED = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -102,3 +104,77 @@ def quality_counts(text):
     again = {j for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for j in range(i, i + 3)}
     lines = [line for line in text.split("\n") if WORD.search(line)]
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again)
+
+
+def filter_steps(docs, filters, good, toxic):
+    """Per part, order and step: kept, removed, redundant, unique failures, good and toxic ones lost, and removals over all orders.
+
+    ``docs`` holds (doc_id, text, part); documents are removed one filter after another.
+    """
+    seen, fails = {}, {}
+    for doc, text, _ in docs:
+        seen[text or ""] = min(seen.get(text or "", doc), doc)
+    for doc, text, part in docs:
+        text = text or ""
+        words = WORD.findall(text)
+        fails[doc] = {
+            "A": len(words) < 100,
+            "B": 100 * len(set(words)) < 80 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
+            "D": re.search("[#$%&*|]", text) is not None,
+            "E": seen[text] < doc,
+        }
+    result, total = {}, Counter()
+    for part in {p or "" for _, _, p in docs}:
+        members = [d for d, _, p in docs if (p or "") == part]
+        for order in map("".join, permutations(filters)):
+            left = set(members)
+            for step, f in enumerate(order, 1):
+                gone = {d for d in left if fails[d][f]}
+                redundant = sum(fails[d][f] for d in members) - len(gone)
+                unique = sum(fails[d][f] and sum(fails[d].values()) == 1 for d in members)
+                left -= gone
+                total[part, f] += len(gone)
+                result[part, order, step] = (len(left), len(gone), redundant, unique, len(gone & good), len(gone & toxic))
+    return {key: (*row, total[key[0], key[1][key[2] - 1]]) for key, row in result.items()}
+
+
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+
+def base_personal_data(text):
+    """Kind, start and end of personal data by the fixed patterns."""
+    text = text or ""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x.lstrip("0")[:9] or 0) <= 255 for x in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = re.sub("[^0-9]", "", m[0])
+        if 14 <= len(digits) <= 19 and luhn(digits):
+            found.append((m.start(), 2, m.end()))
+    found += [(m.start(), 3, m.end()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+    return [(("email", "ip", "card", "phone")[k], a, b) for a, k, b in sorted(found)]
+
+
+def vector_codes(rows, parts, entries, rounds):
+    """Codes and error of each (id, vector), and the codebooks, by plain whole-number arithmetic."""
+    vectors = [[floor(1024 * x) for x in v] for _, v in rows]
+    width = len(vectors[0]) // parts
+    books = []
+    pieces = [[v[p * width : (p + 1) * width] for v in vectors] for p in range(parts)]
+
+    def nearest(piece, book):
+        return min((sum((a - b) ** 2 for a, b in zip(piece, entry)), i) for i, entry in enumerate(book))
+
+    for part in pieces:
+        book = part[:entries]
+        for _ in range(rounds):
+            codes = [nearest(x, book)[1] for x in part]
+            for i in range(len(book)):
+                own = [x for x, c in zip(part, codes) if c == i]
+                if own:
+                    book = [*book[:i], [sum(column) // len(own) for column in zip(*own)], *book[i + 1 :]]
+        books.append(book)
+    found = [[nearest(part[r], book) for part, book in zip(pieces, books)] for r in range(len(rows))]
+    return [([c for _, c in x], sum(d for d, _ in x)) for x in found], books
