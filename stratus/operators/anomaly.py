@@ -90,6 +90,17 @@ def station_days(valid: DataFrame) -> DataFrame:
     )
 
 
+def merge_days(parts: DataFrame) -> DataFrame:
+    """One summary of each (station, date) from summaries of different rows, all made by :func:`station_days`."""
+    merge = {"windspeed": F.max, "tmax_max": F.max, "tmax_min": F.min, "tmin_min": F.min}
+    key = ["station", "date", "year", "month", "day"]
+    summed = [
+        "n_rows", "key_rows", "tmax_sum", "tmax_n", "tmax_min", "tmax_max", "tmin_sum", "tmin_n", "tmin_min",
+        "prcp_sum", "prcp_n", "windspeed",
+    ]
+    return parts.groupBy(*key).agg(*[merge.get(c, F.sum)(c).alias(c) for c in summed])
+
+
 def daily_means(days: DataFrame) -> DataFrame:
     """Mean TMAX, TMIN and PRCP of each station-date (null when the element is absent)."""
     return days.select(

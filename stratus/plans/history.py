@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.functions.columns import ANOMALY_THRESHOLD, DEFAULT_ZONE
 from stratus.operators import anomaly, live, normalize
@@ -22,25 +23,40 @@ from stratus.workspace import checkpoint_root
 class History:
     """Lazily built stages of the history and live plans for one data folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, threshold: float = ANOMALY_THRESHOLD):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, threshold: float = ANOMALY_THRESHOLD, series: str | None = None,
+        observations: DataFrame | None = None,
+    ):
+        """``series`` names the one station that all rows belong to; station columns are then ignored.
+
+        ``observations`` are normalised rows, such as those of a loaded folder,
+        to use instead of the three observation tables.
+        """
         self.spark = spark
         self.tables_dir = tables_dir
         self.threshold = threshold
+        self.series = series
+        if observations is not None:
+            self.normalized = observations
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def _of_series(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        return rows if self.series is None else rows.withColumn("station", F.lit(self.series))
+
     @cached_property
     def long(self) -> DataFrame:
-        return observations.load_long(self.spark, self.tables_dir)
+        return observations.recover_partitions(self._of_series("obs_long"))
 
     @cached_property
     def legacy(self) -> DataFrame:
-        return observations.load_legacy(self.spark, self.tables_dir)
+        return observations.recover_partitions(self._of_series("obs_legacy"))
 
     @cached_property
     def wide(self) -> DataFrame:
-        return observations.load_wide(self.spark, self.tables_dir)
+        return observations.recover_partitions(self._of_series("obs_wide"))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -73,7 +89,7 @@ class History:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return self.table("live_payloads")
+        return self._of_series("live_payloads")
 
     @cached_property
     def readings(self) -> DataFrame:

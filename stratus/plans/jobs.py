@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import ANOMALY_THRESHOLD, DEFAULT_ZONE
-from stratus.operators import anomaly, climate, daily, forecast, live, quality, views
+from stratus.operators import anomaly, climate, daily, forecast, live, neighbours, quality, views
 from stratus.plans.history import History
 from stratus.sources import archive, observations, payloads
 from stratus.sources.export import read_combined_csv, write_csv
@@ -76,6 +76,13 @@ def upsert_archive_months(
     return archive.read_partitioned_long(spark, path)
 
 
+def archive_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the landed archive lines would change in the long table kept from ``obs_long``."""
+    from stratus.plans.upsert import change_report
+
+    return change_report(read_table(spark, tables_dir, "archive_lines"), observations.load_long(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- layouts
 
 
@@ -180,6 +187,12 @@ def anomaly_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.anomaly_by_decade(anomaly.with_baselines(h.valid, h.lookup))
 
 
+def neighbour_flag_check(spark: SparkSession, tables_dir: str, radius_km: float = neighbours.RADIUS_KM) -> DataFrame:
+    """How many nearby stations share, or contradict, each unusual day of a station."""
+    h = History(spark, tables_dir)
+    return neighbours.neighbour_flags(h.date_flags, h.table("stations"), radius_km)
+
+
 def gap_fill_tmax(spark: SparkSession, tables_dir: str, max_gap: int = 3) -> DataFrame:
     """Interpolated TMAX for short gaps in each station's series."""
     return climate.gap_fill_tmax(daily.pivot_daily(History(spark, tables_dir).days), max_gap)
@@ -363,6 +376,12 @@ def combine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.combine_daily(h.flagged_days, h.scored())
 
 
+def combine_single_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined table of input that belongs to one place, whatever its station columns say."""
+    h = History(spark, tables_dir, series="all")
+    return daily.combine_daily(h.flagged_days, h.scored()).drop("station")
+
+
 def store_combined(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the combined table by year, for the dashboard jobs to read instead of all history."""
     archive.write_partitioned(combine_daily(spark, tables_dir), path, ("year",))

@@ -35,6 +35,40 @@ def latest_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def change_report(lines: DataFrame, existing: DataFrame) -> DataFrame:
+    """What :func:`upsert_archive_months` would change: one row per record that is new or has changed days.
+
+    ``existing`` is the long table. ``is_new``: it has no row of the record.
+    ``days_added``, ``days_removed`` and ``days_changed`` compare the raw
+    ``value`` of each day before and after; a day has a value where that is not
+    null. Where the table repeats a day, any other value counts as a change. A
+    batch that is already merged gives no rows.
+
+    Both sides are stacked and grouped by record and day, so rows shuffle once
+    and no record's days are joined with each other.
+    """
+    batch = latest_records(lines)
+    after = explode_days(batch).select(*RECORD_KEY, "day", F.lit(True).alias("landed"), "value")
+    touched = existing.join(batch.select(*RECORD_KEY), RECORD_KEY, "left_semi")
+    before = touched.select(*RECORD_KEY, "day", F.lit(False).alias("landed"), "value")
+    old, new = F.when(~F.col("landed"), F.col("value")), F.when(F.col("landed"), F.col("value"))
+    days = after.unionByName(before).groupBy(*RECORD_KEY, "day").agg(
+        F.bool_or(~F.col("landed")).alias("known"), F.min(old).alias("least"), F.max(old).alias("greatest"), F.max(new).alias("new")
+    )
+    was, is_now = F.col("least").isNotNull(), F.col("new").isNotNull()
+    differs = was & is_now & ((F.col("least") != F.col("new")) | (F.col("greatest") != F.col("new")))
+    return (
+        days.groupBy(*RECORD_KEY)
+        .agg(
+            (~F.bool_or("known")).alias("is_new"),
+            F.count_if(is_now & ~was).alias("days_added"),
+            F.count_if(was & ~is_now).alias("days_removed"),
+            F.count_if(differs).alias("days_changed"),
+        )
+        .where("is_new OR days_added + days_removed + days_changed > 0")
+    )
+
+
 def upsert_archive_months(spark: SparkSession, lines: DataFrame, table_path: str) -> None:
     """Replace the records contained in ``lines`` inside the table at ``table_path``."""
     batch = latest_records(lines)

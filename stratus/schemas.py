@@ -19,7 +19,18 @@ LONG_SCHEMA = T.StructType(
 )
 
 # One normalised observation in common units.
-NORMALIZED_COLUMNS = ["station", "year", "month", "day", "element", "value_c", "windspeed"]
+NORMALIZED_SCHEMA = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("element", T.StringType()),
+        T.StructField("value_c", T.DoubleType()),
+        T.StructField("windspeed", T.DoubleType()),
+    ]
+)
+NORMALIZED_COLUMNS = NORMALIZED_SCHEMA.fieldNames()
 
 # Valid observations with their station-date anomaly flags.
 FLAGGED_COLUMNS = [

@@ -29,13 +29,6 @@ MISSING_VALUE = -9999
 FULL_LINE_LENGTH = FIRST_VALUE_POS + SLOT_WIDTH * (DAYS_PER_RECORD - 1) + VALUE_WIDTH - 1
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw archive text files, one row per line, with the file each came from."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
-
-
 def _slice(line: Column, spec: tuple[int, int]) -> Column:
     return F.substring(line, spec[0], spec[1])
 

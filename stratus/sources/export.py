@@ -13,6 +13,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
+    # Blanks at the ends of a text belong to it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -52,16 +52,6 @@ def load_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recover_partitions(read_table(spark, tables_dir, "obs_long"))
 
 
-def load_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The legacy layout (``obs_legacy``, text date parts) with partition recovery."""
-    return recover_partitions(read_table(spark, tables_dir, "obs_legacy"))
-
-
-def load_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide layout (``obs_wide``) with partition recovery."""
-    return recover_partitions(read_table(spark, tables_dir, "obs_wide"))
-
-
 UNION_COLUMNS = [
     ("layout", "string"), ("station", "string"), ("year", "int"), ("month", "int"),
     ("day", "int"), ("element", "string"), ("value", "double"), ("value_c", "double"),

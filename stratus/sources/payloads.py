@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions.columns import DEFAULT_ZONE, clean_double, localize_utc
 from stratus.schemas import CURRENT_WEATHER_SCHEMA
@@ -18,12 +19,25 @@ from stratus.schemas import CURRENT_WEATHER_SCHEMA
 READING_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
-def parse_current_weather(body: Column) -> Column:
-    """The ``current_weather`` struct of a JSON body; null when the body is not usable JSON.
+def _parse(body: Column) -> tuple[Column, Column]:
+    """Whether ``body`` is one complete JSON object, and its ``current_weather`` struct.
 
+    Spark's parser ignores what follows the first JSON value. So the body is
+    parsed as the first of two list items, of which the second holds the body's
+    length: text behind the object then breaks the list or moves its second item.
     Numbers must be JSON numbers: text such as ``"Infinity"`` is none.
     """
-    return F.from_json(body, CURRENT_WEATHER_SCHEMA, {"allowNonNumericNumbers": "false"}).getField("current_weather")
+    length = F.length(body)
+    listed = F.concat(F.lit("["), body, F.lit(',{"_length":'), length, F.lit("}]"))
+    item = T.StructType([*CURRENT_WEATHER_SCHEMA.fields, T.StructField("_length", T.IntegerType())])
+    items = F.from_json(listed, T.ArrayType(item), {"allowNonNumericNumbers": "false"})
+    complete = F.coalesce((F.size(items) == 2) & (F.get(items, 1)["_length"] == length), F.lit(False))
+    return complete, F.when(complete, F.get(items, 0)["current_weather"])
+
+
+def parse_current_weather(body: Column) -> Column:
+    """The ``current_weather`` struct of a JSON body; null unless the body is one complete JSON object."""
+    return _parse(body)[1]
 
 
 def decode_live_payloads(payloads: DataFrame) -> DataFrame:
@@ -89,14 +103,12 @@ def reject_reason(body: Column) -> Column:
     bad_json: not a complete JSON object; no_current_weather: no
     ``current_weather`` object; no_time: time missing or null; bad_time: time
     not ``YYYY-MM-DDTHH:MM[:SS]`` without zone; no_temperature: temperature
-    missing, null or not a JSON number. The body is parsed once; the second,
-    key-only scan that tells broken JSON from a valid object without
-    ``current_weather`` runs only for payloads without that object.
+    missing, null or not a JSON number.
     """
-    cw = parse_current_weather(body)
+    complete, cw = _parse(body)
     time_text = cw.getField("time")
     return (
-        F.when(cw.isNull() & F.json_object_keys(body).isNull(), F.lit("bad_json"))
+        F.when(~complete, F.lit("bad_json"))
         .when(cw.isNull(), F.lit("no_current_weather"))
         .when(time_text.isNull(), F.lit("no_time"))
         .when(reading_time(time_text).isNull(), F.lit("bad_time"))

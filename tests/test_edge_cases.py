@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from stratus.operators.forecast import forecast_daily_tmax
+from stratus.schemas import PAYLOAD_SCHEMA
+from stratus.sources import payloads
 from stratus.sources.payloads import decode_live_payloads, payload_rejects
 
 # Bodies made up for these tests.
@@ -37,3 +39,19 @@ def test_forecast_of_a_station_with_one_year_is_its_climatology(spark):
     assert len(rows) == 7
     assert {r.phi for r in rows} == {0.0}
     assert all(r.tmax_forecast == r.climatology for r in rows)
+
+
+def test_payloads_must_be_one_complete_json_object(spark):
+    # Made-up bodies.
+    good = '{"current_weather":{"time":"2024-01-01T00:00","temperature":1.5},"z":[1,{"a":2}]}'
+    reasons = {
+        good: None, f" {good}\n": None, f"{good} x": "bad_json", good + good: "bad_json", f"{good},{good}": "bad_json", f"{good}]": "bad_json",
+        f'{good},{{"_length":1}}] x': "bad_json", good[:-1]: "bad_json", "[1]": "bad_json", "": "bad_json", "{}": "no_current_weather",
+        '{"current_weather":5}': "no_current_weather", '{"current_weather":[1]}': "no_current_weather", '{"current_weather":null}': "no_current_weather",
+        '{"current_weather":{"time":"2024-01-01T00:00","temperature":{"a":1}}}': "no_temperature",
+    }
+    when = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(i, "S", when, body) for i, body in enumerate(reasons)], PAYLOAD_SCHEMA)
+    rejected = {r.payload_id: r.reason for r in payloads.payload_rejects(rows).collect()}
+    assert rejected == {i: reason for i, reason in enumerate(reasons.values()) if reason}
+    assert {r.payload_id for r in payloads.live_readings(rows).collect()} == {0, 1}
