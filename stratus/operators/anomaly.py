@@ -36,15 +36,17 @@ BASELINE_ELEMENT = "TMAX"
 MAX_DAYS_IN_MONTH = 31
 
 
-def valid_observations(normalized: DataFrame) -> DataFrame:
-    """Rows with every field present and a real calendar date, with ``date`` added."""
+def dated(normalized: DataFrame) -> DataFrame:
+    """Normalised rows with their ``date``, which is null unless every field is present and the date is real."""
     required = ["station", "year", "month", "day", "element", "value_c"]
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
-    return (
-        normalized.where(present)
-        .withColumn("date", calendar_date("year", "month", "day"))
-        .where(F.col("date").isNotNull())
-        .select("station", "date", "year", "month", "day", "element", "value_c", "windspeed")
+    return normalized.withColumn("date", F.when(present, calendar_date("year", "month", "day")))
+
+
+def valid_observations(normalized: DataFrame) -> DataFrame:
+    """Rows with every field present and a real calendar date, with ``date`` added."""
+    return dated(normalized).where(F.col("date").isNotNull()).select(
+        "station", "date", "year", "month", "day", "element", "value_c", "windspeed"
     )
 
 

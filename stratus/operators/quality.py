@@ -31,17 +31,35 @@ def _check_row(check: F.Column, observed: F.Column, passed: F.Column) -> list[F.
     ]
 
 
-def check_row_count(rows: DataFrame, min_rows: int = 1) -> DataFrame:
-    """One row: the number of rows and whether it reaches ``min_rows``."""
-    n = F.count(F.lit(1))
+def history_summary(flagged_days: DataFrame) -> DataFrame:
+    """The flagged history as one row per station and date that stands for ``n_rows`` rows.
+
+    All rows of a date share its flags, and none lacks an element or a value, so
+    counts over the history are sums over this summary.
+    """
+    filled = [F.lit(True).alias(c) for c in ("element", "value_c")]
+    return flagged_days.select("station", "date", *filled, "daily_flag", "monthly_flag", "n_rows")
+
+
+def check_row_count(rows: DataFrame, min_rows: int = 1, weight: str | None = None) -> DataFrame:
+    """One row: the number of rows and whether it reaches ``min_rows``.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    n = F.coalesce(F.sum(weight), F.lit(0)) if weight else F.count(F.lit(1))
     return rows.agg(*_check_row(F.lit("row_count"), n, n >= min_rows))
 
 
-def check_columns(rows: DataFrame, required: tuple[str, ...] = DEFAULT_REQUIRED) -> DataFrame:
-    """One row per required column: its non-null count, passing when present and not all null."""
+def check_columns(rows: DataFrame, required: tuple[str, ...] = DEFAULT_REQUIRED, weight: str | None = None) -> DataFrame:
+    """One row per required column: its non-null count, passing when present and not all null.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
     present = [c for c in required if c in rows.columns]
+    stands_for = F.col(weight) if weight else F.lit(1)
     counts = rows.agg(
-        *[F.count(c).alias(f"c{i}") for i, c in enumerate(present)], F.lit(0).alias("_none")
+        *[F.coalesce(F.sum(F.when(F.col(c).isNotNull(), stands_for)), F.lit(0)).alias(f"c{i}") for i, c in enumerate(present)],
+        F.lit(0).alias("_none"),
     )
     entries = []
     for c in required:

@@ -9,18 +9,19 @@ write under this run's folder inside the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import ANOMALY_THRESHOLD, DEFAULT_ZONE
+from stratus.functions.columns import DEFAULT_ZONE, KEY_ELEMENTS
 from stratus.operators import anomaly, climate, daily, forecast, live, neighbours, quality, views
 from stratus.plans.history import History
 from stratus.sources import archive, observations, payloads
 from stratus.sources.export import read_combined_csv, write_csv
 from stratus.sources.tables import read_table
 from stratus.schemas import COMBINED_COLUMNS, COMBINED_SCHEMA, LONG_COLUMNS
-from stratus.workspace import work_dir
+from stratus.workspace import checkpoint_root, work_dir
 
 
 def _out(spark: SparkSession, output: str | None, name: str) -> str:
@@ -237,7 +238,7 @@ def check_row_count(spark: SparkSession, tables_dir: str, min_rows: int = 1) ->
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each required column of the flagged history exists and is not all null."""
-    return quality.check_columns(History(spark, tables_dir).flagged)
+    return quality.check_columns(quality.history_summary(History(spark, tables_dir).flagged_days), weight="n_rows")
 
 
 def check_date_range(
@@ -267,9 +268,10 @@ def validate_history(spark: SparkSession, tables_dir: str, output: str | None =
     """
     base = _out(spark, output, "validate_history")
     h = History(spark, tables_dir)
+    summary = quality.history_summary(h.flagged_days)
     checks = quality.union_checks(
-        quality.check_row_count(h.valid),
-        quality.check_columns(h.flagged),
+        quality.check_row_count(summary, weight="n_rows"),
+        quality.check_columns(summary, weight="n_rows"),
         quality.check_temperature_range(h.valid, h.days),
         quality.check_date_range(h.days),
     )
@@ -458,39 +460,32 @@ def dashboard_precipitation_series(
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row of a refresh: files, rows loaded, valid rows, elements, live rows, records."""
+    """One summary row of a refresh: files, rows loaded, valid rows, elements, live rows, records.
+
+    The observations are counted once by station, date and element; what cannot
+    be dated is counted together. All figures on rows are sums over those counts.
+    """
     h = History(spark, tables_dir)
-    paths = (
-        h.table("obs_long").select("source_path")
-        .unionByName(h.table("obs_legacy").select("source_path"))
-        .unionByName(h.table("obs_wide").select("source_path"))
-    )
-    loaded = paths.agg(
-        F.count_distinct("source_path").alias("file_count"), F.count(F.lit(1)).alias("rows_loaded")
-    )
-    normalized = h.normalized.agg(F.count(F.lit(1)).alias("normalized_rows"))
-    valid = h.valid.agg(
-        F.count(F.lit(1)).alias("valid_rows"), F.count_distinct("element").alias("distinct_elements")
-    )
-    history_records = h.days.agg(F.count(F.when(F.col("key_rows") > 0, 1)).alias("history_records"))
-    live_rows = h.readings.agg(F.count(F.lit(1)).alias("live_rows"))
-    metrics = [
-        (loaded, ["file_count", "rows_loaded"]),
-        (normalized, ["normalized_rows"]),
-        (valid, ["valid_rows", "distinct_elements"]),
-        (live_rows, ["live_rows"]),
-        (history_records, ["history_records"]),
-    ]
-    stacked = None
-    for frame, names in metrics:
-        for n in names:
-            part = frame.select(F.lit(n).alias("metric"), F.col(n).cast("long").alias("value"))
-            stacked = part if stacked is None else stacked.unionByName(part)
-    wide = stacked.groupBy().pivot("metric", [n for _, ns in metrics for n in ns]).agg(F.first("value"))
-    return wide.select(
-        "file_count", "rows_loaded", "normalized_rows", "valid_rows", "distinct_elements", "live_rows",
-        (F.col("history_records") + F.col("live_rows")).alias("records_written"),
+    paths = reduce(DataFrame.unionByName, [h.table(t).select("source_path") for t in ("obs_long", "obs_legacy", "obs_wide")])
+    files = paths.groupBy("source_path").count().agg(F.count("source_path").alias("files"), F.sum("count").alias("rows")).first()
+
+    valid = F.col("date").isNotNull()
+    checkpoint_root(spark)
+    counts = (
+        anomaly.dated(h.normalized)
+        .groupBy("date", *[F.when(valid, F.col(c)).alias(c) for c in ("station", "element")])
+        .count()
+        .checkpoint()
     )
+    day = F.when(F.col("element").isin(*KEY_ELEMENTS), F.struct("station", "date"))
+    rows = counts.agg(
+        F.sum("count").alias("normalized"), F.sum(F.when(valid, F.col("count"))).alias("valid"),
+        F.count_distinct("element").alias("elements"), F.count_distinct(day).alias("days"),
+    ).first()
+    live_rows = h.readings.count()
+    figures = (files.files, files.rows, rows.normalized, rows.valid, rows.elements, live_rows, rows.days + live_rows)
+    names = ("file_count", "rows_loaded", "normalized_rows", "valid_rows", "distinct_elements", "live_rows", "records_written")
+    return spark.createDataFrame([[f or 0 for f in figures]], ", ".join(f"{n} bigint" for n in names))
 
 
 def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,3 +102,29 @@ ARCHIVE_LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+
+# Live readings kept for hourly statistics, and the statistics, as streams write them.
+HOURLY_READING_SCHEMA = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("station", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("time_utc", T.TimestampNTZType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("limit", T.TimestampType()),
+        T.StructField("received_date", T.DateType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+HOURLY_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("mean_temp", T.DoubleType()),
+        T.StructField("min_temp", T.DoubleType()),
+        T.StructField("max_temp", T.DoubleType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)

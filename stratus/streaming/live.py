@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratus.functions.columns import ANOMALY_THRESHOLD, DEFAULT_ZONE, ntz_to_timestamp
 from stratus.operators import live
-from stratus.schemas import LIVE_COLUMNS, PAYLOAD_SCHEMA
+from stratus.schemas import HOURLY_READING_SCHEMA, HOURLY_STATS_SCHEMA, LIVE_COLUMNS, PAYLOAD_SCHEMA
 from stratus.sources import payloads
 
 # Readings count toward an hour only if they land within this many hours after it.
@@ -37,35 +40,53 @@ def run_available(writer, checkpoint_dir: str, sink_dir: str | None = None):
     return query
 
 
+def read_dates(spark: SparkSession, sink_dir: str, schema: StructType, dates: Iterable[dt.date | None]) -> DataFrame:
+    """Rows of a sink that were received on the given dates; no other date's folder is opened."""
+    names = ",".join(sorted("__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in set(dates)))
+    reader = spark.read.schema(schema).option("basePath", sink_dir)
+    try:
+        return reader.parquet(f"{sink_dir}/received_date={{{names}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_new_payloads(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_dir: str, checkpoint_dir: str
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_dir: str, checkpoint_dir: str,
+    after: Callable[[list[dt.date | None], int], None] | None = None,
 ) -> DataFrame:
     """Append ``transform`` of every payload that the sink does not hold yet; returns the sink's rows.
 
     ``transform`` gets payloads and returns rows with ``payload_id`` and
     ``received_date``, at most one for each payload. Copies of a delivery share
-    ``received_at``, so repeats can only be among the rows of the same dates,
-    and only those are read back. Nothing is dropped for being late or out of
-    order, and no state is kept in memory. A batch that is retried replaces its
-    own earlier output.
+    ``received_at``, so repeats can only be among the rows of the same dates.
+    The sink has a folder for each date, and a batch opens only those of its own
+    dates, however long the sink has been growing. Nothing is dropped for being
+    late or out of order, and no state is kept in memory. A batch that is retried
+    replaces its own earlier output. ``after`` is called with the dates and the
+    number of each batch when its rows are written.
     """
     spark = stream.sparkSession
     dated = F.to_date("received_at").alias("received_date")
     empty = transform(spark.createDataFrame([], PAYLOAD_SCHEMA).select("*", dated)).withColumn("batch", F.lit(0).cast("long"))
-    _create_folder(empty, sink_dir, "batch", "received_date")
+    _create_folder(empty, sink_dir, "received_date", "batch")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["payload_id"]).select("*", dated)
         dates = [r[0] for r in fresh.select("received_date").distinct().collect()]
-        sink = batch.sparkSession.read.schema(empty.schema).parquet(sink_dir)
-        seen = sink.where((F.col("batch") != batch_id) & F.col("received_date").isin(dates))
+        if not dates:
+            return
+        seen = read_dates(batch.sparkSession, sink_dir, empty.schema, dates).where(F.col("batch") != batch_id)
         rows = transform(fresh.join(seen.select("payload_id"), "payload_id", "left_anti"))
         (
             rows.withColumn("batch", F.lit(batch_id).cast("long"))
             .hint("rebalance", "received_date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "received_date").parquet(sink_dir)
+            .partitionBy("received_date", "batch").parquet(sink_dir)
         )
+        if after:
+            after(dates, batch_id)
 
     run_available(stream.writeStream.foreachBatch(append), checkpoint_dir)
     return spark.read.schema(empty.schema).parquet(sink_dir)
@@ -135,6 +156,69 @@ def hourly_stats(readings: DataFrame) -> DataFrame:
     )
 
 
+class HourlyStats:
+    """Statistics of each hour, written once no reading for it can land any more.
+
+    The clock is the latest landing time so far. An hour closes when the clock
+    passes its limit, and is written to ``<folder>/hours`` with the batch that
+    moved the clock. If a file comes out of order and brings readings for an hour
+    that was closed, the hour is written again, and the newest batch counts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, late_limit_hours: int):
+        self.spark, self.folder = spark, folder
+        self.open_for = dt.timedelta(hours=late_limit_hours + 1)
+        self.clock: dt.datetime | None = None
+
+    def counting(self, new: DataFrame) -> DataFrame:
+        """Valid readings of payloads that landed within the limit of their hour."""
+        window_start = F.date_trunc("hour", F.col("time_utc")).cast("timestamp_ntz")
+        readings = payloads.live_readings(new, dedupe=False).select(
+            "payload_id", "station", window_start.alias("window_start"), "time_utc", "temperature", "received_at",
+            (ntz_to_timestamp(window_start) + F.lit(self.open_for)).alias("limit"), F.to_date("received_at").alias("received_date"),
+        )
+        return readings.where("received_at <= limit")
+
+    def _readings(self, first: dt.datetime, last: dt.datetime) -> DataFrame:
+        """Stored readings that may belong to hours with a limit between the two times."""
+        start = (first - self.open_for).date() - dt.timedelta(days=1)
+        dates = [start + dt.timedelta(days=i) for i in range((last.date() - start).days + 2)]
+        return read_dates(self.spark, f"{self.folder}/readings", HOURLY_READING_SCHEMA, dates)
+
+    def _clock_without(self, batch_id: int) -> dt.datetime | None:
+        """The latest landing time of all batches but one."""
+        stored = self.spark.read.schema(HOURLY_READING_SCHEMA).parquet(f"{self.folder}/readings").where(F.col("batch") != batch_id)
+        newest = stored.agg(F.max("received_date")).first()[0]
+        return newest and stored.where(F.col("received_date") == newest).agg(F.max("received_at")).first()[0]
+
+    def close(self, dates: list[dt.date | None], batch_id: int) -> None:
+        """Write the hours that a batch closes, and closed ones that it has readings for."""
+        new = read_dates(self.spark, f"{self.folder}/readings", HOURLY_READING_SCHEMA, dates).where(F.col("batch") == batch_id)
+        first, latest = new.agg(F.min("limit"), F.max("received_at")).first()
+        if latest is None:
+            return
+        before = self.clock or self._clock_without(batch_id) or first
+        self.clock = max(before, latest)
+        closed = self._readings(min(first, before), self.clock).where(F.col("limit") < F.lit(self.clock))
+        earlier = F.col("limit") < F.lit(before)
+        again = closed.where(earlier).join(new.select("station", "window_start").distinct(), ["station", "window_start"], "left_semi")
+        hours = hourly_stats(closed.where(~earlier).unionByName(again, allowMissingColumns=True))
+        hours.write.mode("overwrite").parquet(f"{self.folder}/hours/batch={batch_id}")
+
+    def written(self) -> DataFrame:
+        """The closed hours, each as the newest batch has it."""
+        rows = self.spark.read.schema(HOURLY_STATS_SCHEMA).parquet(f"{self.folder}/hours")
+        newest = rows.groupBy("station", "window_start").agg(F.max_by(F.struct(*HOURLY_STATS_SCHEMA.names[2:-1]), "batch").alias("r"))
+        return newest.select("station", "window_start", "r.*")
+
+    def all_hours(self) -> DataFrame:
+        """Closed hours, and those that may still change as they stand now."""
+        clock = self.clock or self._clock_without(-1)
+        if clock is None:
+            return self.written()
+        return self.written().unionByName(hourly_stats(self._readings(clock, clock).where(F.col("limit") >= F.lit(clock))))
+
+
 def live_hourly_stats_stream(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
     late_limit_hours: int = LATE_LIMIT_HOURS, files_per_trigger: int | None = None,
@@ -142,18 +226,13 @@ def live_hourly_stats_stream(
     """Per station and UTC hour of reading time: count, mean, min and max temperature.
 
     A reading counts when it lands at most ``late_limit_hours`` after its hour
-    ends, whenever its file is read. The stream keeps the readings that count;
-    the statistics are taken from them, the latest hours included. An hour is
-    final once all landings up to its limit have been processed.
+    ends, whenever its file is read. The stream keeps the readings that count in
+    ``<sink_dir>/readings`` and writes each hour to ``<sink_dir>/hours`` once it
+    can no longer change, see :class:`HourlyStats`. Returns these hours and the
+    latest ones as they stand after all input so far.
     """
-    window_start = F.date_trunc("hour", F.col("time_utc")).cast("timestamp_ntz")
-    close = ntz_to_timestamp(window_start) + F.expr(f"INTERVAL {late_limit_hours + 1} HOURS")
-
-    def counting(new: DataFrame) -> DataFrame:
-        return payloads.live_readings(new, dedupe=False).where(F.col("received_at") <= close).select(
-            "payload_id", "station", window_start.alias("window_start"), "time_utc", "temperature",
-            F.to_date("received_at").alias("received_date"),
-        )
-
+    hours = HourlyStats(spark, sink_dir, late_limit_hours)
+    _create_folder(spark.createDataFrame([], HOURLY_STATS_SCHEMA), f"{sink_dir}/hours", "batch")
     stream = read_payload_stream(spark, landing_dir, files_per_trigger)
-    return hourly_stats(append_new_payloads(stream, counting, sink_dir, checkpoint_dir))
+    append_new_payloads(stream, hours.counting, f"{sink_dir}/readings", checkpoint_dir, after=hours.close)
+    return hours.all_hours()

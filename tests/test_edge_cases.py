@@ -6,6 +6,9 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from stratus.plans import jobs
 from stratus.operators.forecast import forecast_daily_tmax
 from stratus.schemas import PAYLOAD_SCHEMA
 from stratus.sources import payloads
@@ -55,3 +58,27 @@ def test_payloads_must_be_one_complete_json_object(spark):
     rejected = {r.payload_id: r.reason for r in payloads.payload_rejects(rows).collect()}
     assert rejected == {i: reason for i, reason in enumerate(reasons.values()) if reason}
     assert {r.payload_id for r in payloads.live_readings(rows).collect()} == {0, 1}
+
+
+def test_profile_equals_the_tables_that_it_counts(spark, odd):
+    paths = set()
+    loaded = 0
+    for name in ("obs_long", "obs_legacy", "obs_wide"):
+        column = [r[0] for r in spark.read.parquet(f"{odd}/{name}.parquet").select("source_path").collect()]
+        paths, loaded = paths | set(column) - {None}, loaded + len(column)
+    flagged = jobs.flag_history(spark, odd)
+    live_rows = jobs.score_live(spark, odd).count()
+    expected = (
+        len(paths), loaded, jobs.normalize_layouts(spark, odd).count(), flagged.count(), flagged.select("element").distinct().count(),
+        live_rows, jobs.combine_daily(spark, odd).count(),
+    )
+    assert [tuple(r) for r in jobs.dataset_profile(spark, odd).collect()] == [expected]
+
+
+def test_column_checks_equal_counts_over_all_rows(spark, odd):
+    flagged = jobs.flag_history(spark, odd)
+    columns = ("station", "date", "element", "value_c", "daily_flag", "monthly_flag")
+    counts = flagged.agg(*[F.count(c).alias(c) for c in columns]).first()
+    assert [tuple(r) for r in jobs.check_columns(spark, odd).collect()] == [(f"column:{c}", counts[c], True) for c in columns]
+    checks = {r.check: r.observed for r in jobs.validate_history(spark, odd).where("station IS NULL").collect()}
+    assert checks["row_count"] == flagged.count() and checks["column:daily_flag"] == counts.daily_flag

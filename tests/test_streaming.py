@@ -102,6 +102,17 @@ def test_hourly_stats_stream_matches_brute_force(spark, sf0001, scratch_dir):
         min_temp=("temperature", "min"), max_temp=("temperature", "max")).reset_index()
     cols = ["station", "window_start", "readings", "mean_temp", "min_temp", "max_temp"]
     assert_same_rows(spark_rows(out), expected.to_dict("records"), cols)
+    # Payloads landed in order, so each hour was written once, and the last ones are still open.
+    written = spark.read.parquet(f"{sink}/hours")
+    assert written.count() == written.select("station", "window_start").distinct().count()
+    assert len(expected) * 0.95 < written.count() < len(expected)
+
+    # The same payloads in another order, in several runs: nothing is lost.
+    other = os.path.join(scratch_dir, "other")
+    for months in ((5, 6), (1, 12), (3, 4, 7, 8), (2, 9, 10, 11)):
+        _land(payloads.where(F.month("received_at").isin(*months)), f"{other}/landing")
+        again = live_stream.live_hourly_stats_stream(spark, f"{other}/landing", f"{other}/sink", f"{other}/ckpt", files_per_trigger=3)
+    assert_same_rows(spark_rows(again), expected.to_dict("records"), cols)
 
 
 def test_stream_ingest_equals_batch(spark, sf0001, scratch_dir):
