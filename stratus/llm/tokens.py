@@ -12,11 +12,11 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, repeat
 
 import numpy as np
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 450_000
 CHUNK_CHARS = 2_000_000
 #: Before a space that follows a word, wherever white space runs on.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -26,6 +26,8 @@ _SIGNS = ".,!?;:$%&*#"
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_SIGNS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: The letters from À to ÿ as the signs of their two UTF-8 bytes.
+_LETTER_SIGNS = {c: chr(c).encode().decode("latin-1").translate(_BYTE_SIGNS) for c in range(0xC0, 0x100)}
 #: Letters, which are merged as one run with the space before them, and signs, which are the next.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:$%&*#]*")
 
@@ -81,7 +83,7 @@ class WordTokens:
             if rest not in signs:
                 signs[rest] = [t.id for t in merge(rest)]
             if not stem.isascii():
-                stem = stem.encode().decode("latin-1").translate(_BYTE_SIGNS)
+                stem = stem.translate(_LETTER_SIGNS)
             found = [t.id for t in merge(space + stem)] + signs[rest]
             ids.extend(found)
             sizes.append(len(found))
@@ -104,18 +106,27 @@ class WordTokens:
         starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
         return self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
-    def _learn(self, keys: set[str]) -> int:
-        """Encode the words that are not known yet; returns how many were."""
-        fresh = [k for k in keys if k not in self.index]
-        if len(self.index) + len(fresh) > CACHED_WORDS:
-            self._forget_single()
-            fresh = [k for k in keys if k not in self.index]
-        known = len(self.index)
-        plain = list(filter(_PLAIN.fullmatch, fresh))
-        others = list(filterfalse(_PLAIN.fullmatch, fresh))
+    def _learn(self, fresh: set[str]) -> None:
+        """Encode words that are not known yet."""
+        plain, others = [], []
+        for word in fresh:
+            (plain if _PLAIN.fullmatch(word) else others).append(word)
         self._add(plain, *self._merge(plain))
         self._add(others, *self._encode(list(map(_text_of, others))))
-        return known
+
+    def _find(self, words: list[str]) -> np.ndarray:
+        """The indexes of all words; those that are not known are learnt."""
+        found = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        fresh = {words[i] for i in missing.tolist()}
+        self.again[found[found >= 0]] = True
+        if len(self.index) + len(fresh) > CACHED_WORDS:
+            self._forget_single()
+            self._learn({w for w in set(words) if w not in self.index})
+            return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        self._learn(fresh)
+        found[missing] = np.fromiter((self.index[words[i]] for i in missing.tolist()), np.int64, len(missing))
+        return found
 
     def _chunks(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For texts taken some at a time: the indexes of all their words, and the number of words in each."""
@@ -126,11 +137,7 @@ class WordTokens:
                 chars += len(texts[end])
                 end += 1
             words = [cut(t) for t in texts[start:end]]
-            known = self._learn(set(chain.from_iterable(words)))
-            counts = np.array([len(x) for x in words])
-            found = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
-            self.again[found[found < known]] = True
-            yield found, counts
+            yield self._find(list(chain.from_iterable(words))), np.array([len(x) for x in words])
             start = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
