@@ -13,7 +13,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,33 +100,36 @@ def pack_documents(counts: DataFrame, lengths: tuple[int, ...] = LENGTHS, id_col
     token count, or with none, have nothing to pack and are left out.
 
     Documents are packed in groups of about ``group_documents``, dealt by a
-    hash of id and size, so groups stay small however many documents there are.
+    hash, so groups stay small however many documents there are and however
+    often an id is repeated. An empty table gives an empty result.
     """
     checkpoint_root(counts.sparkSession)
     longest = max(lengths)
-    rows = counts.select(F.col(id_col), F.col(size_col).cast("long").alias("_size")).where("_size > 0").checkpoint()
+    rows = counts.select(F.col(id_col).alias("id"), F.col(size_col).cast("long").alias("size")).where("size > 0")
+    # The rows' numbers spread the copies of a repeated id over the groups.
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     groups = max(1, -(-rows.count() // group_documents))
     kind = dict(counts.dtypes)[id_col]
 
-    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["_size", id_col], ascending=[False, True], kind="stable")
-        size = frame["_size"].to_numpy(np.int64)
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by([("size", "descending"), ("id", "ascending")])
+        size = table["size"].to_numpy()
         pieces = -(-size // longest)
         owner = np.repeat(np.arange(len(size)), pieces)
         piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         tokens = np.minimum(size[owner] - piece * longest, longest)
         sequence, offset, chosen = pack_sizes(tokens, lengths)
-        return pd.DataFrame(
+        return pa.table(
             {
-                id_col: frame[id_col].to_numpy()[owner],
+                id_col: table["id"].take(pa.array(owner)),
                 "piece": piece,
                 "piece_start": piece * longest,
                 "n_tokens": tokens,
-                "sequence": (int(key[0]) << 32) + sequence,
+                "sequence": (key[0].as_py() << 32) + sequence,
                 "sequence_length": chosen[sequence],
                 "sequence_start": offset,
             }
         )
 
-    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(id_col, "_size"), F.lit(groups))).groupBy("_group")
-    return grouped.applyInPandas(pack, f"`{id_col}` {kind}, piece long, piece_start long, n_tokens long, sequence long, sequence_length long, sequence_start long")
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("id", "size", "row"), F.lit(groups))).select("group", "id", "size").groupBy("group")
+    return grouped.applyInArrow(pack, f"`{id_col}` {kind}, piece long, piece_start long, n_tokens long, sequence long, sequence_length long, sequence_start long")
