@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 50_000
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -59,37 +59,36 @@ def shard_rows(rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0,
 
     Returns all columns with ``shard`` (from 0) and ``slot``, the row's place in
     its shard, from 0 without gaps; columns of these names are replaced. The
-    shuffle is the same for the same keys, ``seed`` and ``block_rows``. ``key``
-    identifies the rows: repeated keys are kept, each in a place of its own, and
-    rows with a null key are dealt out by their other columns. An empty table
-    gives an empty result. The driver handles counts of blocks only.
+    shuffle is the same for the same keys, ``seed`` and ``block_rows``, whatever
+    the session's settings. ``key`` identifies the rows: repeated keys are kept,
+    each in a place of its own, and rows with a null key are dealt out by their
+    other columns. An empty table gives an empty result. The driver handles
+    counts of blocks only.
     """
-    rows = rows.drop("shard", "slot")
-    names = [F.col(f"`{c}`") for c in rows.columns]
-    identity = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), *names)).otherwise(F.xxhash64(F.lit(seed), F.col(key)))
-    blocks = max(-(-rows.count() // block_rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = rows.withColumn("_order", identity).withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), "_order"), F.lit(blocks)))
-    sizes = sorted((r["_block"], r["count"]) for r in dealt.groupBy("_block").count().collect())
+    names = [c for c in rows.columns if c not in ("shard", "slot")]
+    # The input columns travel in one field, so their names cannot clash with those used here.
+    row = F.struct(*[F.col(f"`{c}`") for c in names])
+    identity = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), row)).otherwise(F.xxhash64(F.lit(seed), F.col(key)))
+    blocks = max(1, -(-rows.count() // block_rows))
+    dealt = rows.select(row.alias("row"), identity.alias("place")).withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "place"), F.lit(blocks)))
+    sizes = sorted((r["block"], r["count"]) for r in dealt.groupBy("block").count().collect())
     total = sum(n for _, n in sizes)
     shard_sizes = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = communication_matrix([n for _, n in sizes], shard_sizes, seed)
     cuts = rows.sparkSession.createDataFrame(
-        [(block, np.cumsum(row).tolist()) for (block, _), row in zip(sizes, matrix)], "_block long, _cuts array<long>"
+        [(block, np.cumsum(counts).tolist()) for (block, _), counts in zip(sizes, matrix)], "block long, cuts array<long>"
     )
 
-    within = Window.partitionBy("_block").orderBy("_order", F.col(key))
+    order = ["place", F.col("row")[key]]
+    within = Window.partitionBy("block").orderBy(*order)
     sent = (
-        dealt.withColumn("_rank", F.row_number().over(within))
-        .join(cuts, "_block")
-        .withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut < F.col("_rank"))))
-        .drop("_cuts", "_rank", "_block")
-        .withColumn("_order", F.xxhash64(F.lit("slot"), "_order"))
-        .withColumn("_bin", F.pmod(F.shiftright("_order", 8), F.lit(-(-blocks // shards))))
+        dealt.withColumn("rank", F.row_number().over(within))
+        .join(cuts, "block")
+        .select("row", F.size(F.filter("cuts", lambda cut: cut < F.col("rank"))).alias("shard"), F.xxhash64(F.lit("slot"), "place").alias("place"))
+        .withColumn("bin", F.pmod(F.shiftright("place", 8), F.lit(-(-blocks // shards))))
     )
-    bins = sent.groupBy("shard", "_bin").count()
-    before = Window.partitionBy("shard").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    starts = bins.select("shard", "_bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    placed = sent.join(starts, ["shard", "_bin"]).withColumn(
-        "slot", F.col("_start") + F.row_number().over(Window.partitionBy("shard", "_bin").orderBy("_order", F.col(key))) - 1
-    )
-    return placed.select(*names, "shard", "slot")
+    bins = sent.groupBy("shard", "bin").count()
+    before = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    starts = bins.select("shard", "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    slot = F.col("start") + F.row_number().over(Window.partitionBy("shard", "bin").orderBy(*order)) - 1
+    return sent.join(starts, ["shard", "bin"]).select(*[F.col("row")[c].alias(c) for c in names], "shard", slot.alias("slot"))
