@@ -88,8 +88,14 @@ def train_models(samples: DataFrame) -> MarkovModels:
 
 def scan_text(text: str, models: MarkovModels, likelier: float = LIKELIER) -> list[tuple[int, int, str]]:
     """All secrets of a text: start, end and kind, ``random`` for those that only the models find."""
-    known = known_spans(text)
-    found = [(*m.span(), "random") for m in _STRING.finditer(text) if not any(a < m.end() and m.start() < b for a, b, _ in known) and models.score(m[0]) >= likelier]
+    known, found, at, covered = known_spans(text), [], 0, 0
+    for m in _STRING.finditer(text):
+        # Both lists go by start, so known secrets that begin before this string ends are passed once.
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][1])
+            at += 1
+        if covered <= m.start() and models.score(m[0]) >= likelier:
+            found.append((*m.span(), "random"))
     return sorted(known + found, key=lambda s: s[0]) if found else known
 
 

@@ -68,6 +68,8 @@ def ordinary_string(draw: random.Random) -> str:
         words = [w.capitalize() for w in words]
     elif kind <= 8:
         words = [w.upper() for w in words]
+    elif kind <= 12:
+        return words[0] + "".join(w.capitalize() for w in words[1:])
     if kind % 3 == 0:
         words.insert(draw.randint(1, len(words)), draw.choice([str(draw.randrange(10 ** draw.randint(1, 6))), f"v{draw.randint(1, 9)}", f"{draw.randint(1990, 2030)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"]))
     return draw.choice(["", "", "_", "-", "/"]).join(words)
