@@ -8,11 +8,13 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.fm_index import FMIndex
 from stratus.llm.text import map_batches, utf8
+from stratus.workspace import checkpoint_root
 
 WINDOW = 10
 SHARD_BYTES = 8 << 20
@@ -99,7 +101,7 @@ def without_words(text: str, hit: np.ndarray) -> tuple[str, list[tuple[int, int]
     return "".join(text[a:b] for a, b in zip(starts, ends)), spans
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, block_bytes: int = BENCHMARK_BYTES) -> DataFrame:
     """Find benchmark passages in documents.
 
     An item is looked for by its runs of ``window`` consecutive words; an item
@@ -110,35 +112,53 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     without them; null if nothing was found). Null texts have no words; items
     with a null text say nothing, and items with a null id count without a name.
 
-    Benchmarks beyond ``BENCHMARK_BYTES`` are searched in blocks, each in a pass
-    over the documents, so that every task holds a bounded number of phrases.
+    Repeated rows are searched each for itself, and an empty table gives an
+    empty result. Texts are read whole; one text may fill a shard of its own.
+
+    Benchmarks beyond ``block_bytes`` are searched in blocks. Each block takes a
+    pass over the documents, which is written before the next one begins, so the
+    driver and every task hold the phrases of one block only.
     """
+    checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), utf8(item_text_col).alias("words")).where("words IS NOT NULL")
     total = items.agg(F.sum(F.length("words"))).first()[0] or 0
-    blocks = -(-total // BENCHMARK_BYTES) or 1
-    return _find(docs, [items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == b) for b in range(blocks)], id_col, text_col, window)
-
-
-def _find(docs: DataFrame, blocks: list[DataFrame], id_col: str, text_col: str, window: int) -> DataFrame:
-    spark = docs.sparkSession
-    shared = [spark.sparkContext.broadcast(Phrases([(r.item, bytes(r.words)) for r in b.collect()], window)) for b in blocks]
+    blocks = -(-total // block_bytes) or 1
+    none = F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items")
+    rows = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"), *none)
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
+        last = block == blocks - 1
+        found, shared = _search(rows, Phrases([(r.item, bytes(r.words)) for r in part.collect()], window), last)
+        if last:
+            return found.withColumnRenamed("id", id_col)
+        rows = found.checkpoint()
+        shared.unpersist()
+
+
+def _search(rows: DataFrame, phrases: Phrases, last: bool) -> tuple[DataFrame, Broadcast]:
+    """Add the words and items that one block of phrases hits to those found so far, and on the last pass cut them out."""
+    shared = rows.sparkSession.sparkContext.broadcast(phrases)
 
     def search(batch: pa.RecordBatch) -> dict:
-        texts = batch.column(1).to_pylist()
-        rows, start = [], 0
+        texts, hits, items = (batch.column(i).to_pylist() for i in (1, 2, 3))
+        made, start = [], 0
         while start < len(texts):
             end, size = start, 0
             while end < len(texts) and size < SHARD_BYTES:
                 size += len(texts[end] or b"")
                 end += 1
-            shard = [search_shard(texts[start:end], phrases.value) for phrases in shared]
-            for text, *found in zip(texts[start:end], *shard):
-                hit = np.unique(np.concatenate([f[1] for f in found]))
-                cleaned, spans = without_words(text.decode(), hit) if len(hit) else (None, [])
-                names = sorted(set().union(*(f[2] for f in found)) - {""})
-                rows.append((found[0][0], len(hit), names, [{"start": a, "end": b} for a, b in spans], cleaned))
+            for i, (n_words, hit, names) in enumerate(search_shard(texts[start:end], shared.value), start):
+                hit = np.union1d(hit, np.array(hits[i], np.int64)) if hits[i] else hit
+                names = sorted(names.union(items[i]) - {""})
+                if last:
+                    cleaned, spans = without_words(texts[i].decode(), hit) if len(hit) else (None, [])
+                    made.append((n_words, len(hit), names, [{"start": a, "end": b} for a, b in spans], cleaned))
+                else:
+                    made.append((texts[i], hit.tolist(), names))
             start = end
-        return dict(zip((id_col, "n_words", "n_hit", "items", "spans", "cleaned"), (batch.column(0), *map(list, zip(*rows)))))
+        return {"id": batch.column(0), **dict(zip(columns, map(list, zip(*made))))}
 
-    schema = f"`{id_col}` {dict(docs.dtypes)[id_col]}, n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>, cleaned string"
-    return map_batches(docs.select(id_col, utf8(text_col)), search, schema)
+    kind = dict(rows.dtypes)["id"]
+    schema = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>, cleaned string" if last else "text binary, hits array<int>, items array<string>"
+    columns = ("n_words", "n_hit", "items", "spans", "cleaned") if last else ("text", "hits", "items")
+    return map_batches(rows, search, f"id {kind}, {schema}"), shared
