@@ -80,9 +80,14 @@ def _open(path: str) -> RuleIndex:
     return RuleIndex(path)
 
 
-def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Every string that a matching rule can have: the host and its parent domains, with prefixes of the path."""
-    hosts = [host, *(host[i + 1 :] for i, c in enumerate(host) if c == ".")]
+def _candidates(host: str, path: str, lengths: list[int], longest: int) -> list[str]:
+    """Every string that a matching rule can have: the host and its parent domains, with prefixes of the path.
+
+    Hosts of more than ``longest`` characters are in no rule and are left out.
+    """
+    first = max(0, len(host) - longest)
+    hosts = [] if first else [host]
+    hosts += [host[i + 1 :] for i in range(max(0, first - 1), len(host)) if host[i] == "."]
     return [h + path[:k] for h in hosts for k in lengths if k <= len(path)]
 
 
@@ -107,6 +112,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     distinct = cleaned.groupBy("rule", "path_length").agg(F.max("verdict").alias("verdict"))
     n = distinct.count()
     lengths = sorted(r[0] for r in distinct.select("path_length").distinct().collect())
+    longest = distinct.agg(F.max(F.length("rule") - F.col("path_length"))).first()[0] or 0
     blocks = -(-n // index_rules)
     names = []
     for block in range(blocks):
@@ -119,7 +125,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
         hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
         probes, owners = [], []
         for i, (h, p) in enumerate(zip(hosts, paths)):
-            found = _candidates(h, p, lengths) if h else []
+            found = _candidates(h, p, lengths, longest) if h else []
             probes += found
             owners += [i] * len(found)
         best: dict[int, tuple[int, str, str]] = {}

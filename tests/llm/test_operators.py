@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -18,10 +19,10 @@ from stratus.llm.decontamination import find_passages
 from stratus.llm.fm_index import FMIndex
 from stratus.llm.html_text import extract_text, main_text
 from stratus.llm.near_dedup import near_duplicates
-from stratus.llm.packing import LENGTHS, pack_documents
+from stratus.llm.packing import LENGTHS, pack_documents, pack_sizes
 from stratus.llm.quality import quality_report
 from stratus.llm.queries import secret_spans
-from stratus.llm.secrets import scan_secrets, train_models
+from stratus.llm.secrets import MarkovModels, scan_secrets, scan_text, train_models
 from stratus.llm.sharding import communication_matrix, hypergeometric, shard_rows
 from stratus.llm.string_samples import labelled_samples
 from stratus.llm.substring_dedup import remove_repeats
@@ -71,6 +72,13 @@ def test_url_rules(spark):
         assert [tuple(r)[1:] for r in rows] == expected
 
 
+def test_hosts_of_many_labels(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 100_000 + "example.net/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("example.net/", "block")], "rule string, verdict string")
+    assert filter_urls(pages, rules).first().rule == "example.net/"
+    assert filter_urls(pages.limit(0), rules).isEmpty()
+
+
 def test_passages(spark):
     docs = corpus()
     texts = [t for _, t in docs if t and len(t.split()) > 30]
@@ -80,6 +88,8 @@ def test_passages(spark):
     assert [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in rows] == brute_force.leaks(docs, items)
     assert all((r.cleaned is None) == (r.n_hit == 0) for r in rows)
     assert find_passages(table(spark, docs), benchmark.limit(0)).where("n_hit > 0").isEmpty()
+    # A benchmark that is searched in several passes gives the same rows.
+    assert find_passages(table(spark, docs), benchmark, block_bytes=60).orderBy("doc_id").collect() == rows
 
 
 def test_fm_index_finds_every_occurrence():
@@ -140,12 +150,26 @@ def test_keys_of_letters_and_long_words(spark):
     keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(100)]
     words = """Donaudampfschifffahrtsgesellschaft Rindfleischetikettierung Arbeiterunfallversicherungsgesetz counterrevolutionaries electroencephalogram
         uncharacteristically anticonstitutionnellement intergouvernementalisation electroencefalografista desproporcionadamente abcdefghijklmnopqrstuvwxyz
-        AbstractSingletonProxyFactoryBean MAXIMUM_ALLOWED_CONNECTIONS 4929348385146306""".split()
+        AbstractSingletonProxyFactoryBean dropGlobalTempView createOrReplaceTempView MAXIMUM_ALLOWED_CONNECTIONS 4929348385146306""".split()
     rows = scan_secrets(table(spark, list(enumerate(keys + words))), train_models(labelled_samples(spark))).collect()
     found = {r.doc_id for r in rows if r.spans}
     assert len(found & set(range(100))) >= 98 and not found - set(range(100))
 
 
+def test_secrets_equal_the_patterns_and_long_texts_take_linear_time():
+    rng = random.Random(10)
+    # Made-up assignments, keys and digits.
+    pieces = ["password=", "Secret: '", "api_key\"=\"", "token", " = ", "AKIA", "ABCDEFGH12345678", "0123456789abcdef" * 2, "deadbeef", "é", " ", "\n", "x", "-", "K"]
+    models = MarkovModels(np.ones(68**2), np.ones(68**2))
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3000)]
+    for text in texts:
+        assert [(kind, a, b) for a, b, kind in scan_text(text, models)] == brute_force.base_secrets(text)
+    start = time.perf_counter()
+    scan_text("password=abcdefgh1234 " + "token: 0123456789abcdef some_long_identifier_name " * 60_000, models)
+    # Comparing each string with each secret would take an hour.
+    assert time.perf_counter() - start < 60
+
+
 def test_page_text(spark):
     page = "<html><body class='has-sidebar'><nav><a href=/>Home</a></nav>{}<footer>Imprint</footer></body></html>"
     pages = [
@@ -168,6 +192,16 @@ def test_page_text_begins_and_ends_with_the_surge():
     assert main_text(f"<body><article>Teaser</article>{links}<div>{long}</div></body>") == long.strip()
 
 
+def test_page_furniture_inside_and_before_the_text():
+    long = "Long text. " * 20
+    page = f"""<article><p>{long}</p><p class="advertisement">Buy now</p><p>More.</p><ul><li>one</li><li class="related">Other story<li>two</ul>
+        <section class="social-history"><p>About people.</p></section><p>See <a href="x>here</a> now.</p></article>"""
+    assert main_text(page).split("\n") == [long.strip(), "More.", "one", "two", "About people.", "See here now."]
+    assert main_text(f"<p>Home</p><p>Products</p><p>Contact</p><div>{long}</div>") == long.strip()
+    links = "<div><a href=/>Another story</a></div>" * 4
+    assert main_text(f"<article><p>{long}</p>{links}</article>") == long.strip()
+
+
 def test_packing_keeps_every_token_once(spark):
     sizes = [1, 8192, 8193, 20000, 1000, 1024, 1024, 3000, 5000, 0, None] * 5
     rows = pack_documents(spark.createDataFrame(list(enumerate(sizes)), "doc_id long, n_tokens long"), group_documents=20).collect()
@@ -185,6 +219,40 @@ def test_packing_keeps_every_token_once(spark):
         assert length == min(x for x in LENGTHS if x >= sum(pieces[-1]))
 
 
+def test_packing_keeps_ids_beside_null_ones(spark):
+    rows = [(9007199254740993, 5), (None, 7), (9007199254740993, 5), (3, 9000)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, n_tokens long")).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in packed) == [(0, 7), (3, 808), (3, 8192), (9007199254740993, 5), (9007199254740993, 5)]
+
+
+def plain_best_fit(sizes, lengths):
+    """Sequence lengths and their pieces' sizes: the longest piece opens, and the longest that fits follows."""
+    waiting, made = sorted(sizes, reverse=True), []
+    while waiting:
+        trials = []
+        for length in lengths:
+            if length >= waiting[0]:
+                left, taken = list(waiting), []
+                while fits := [x for x in left if x <= length - sum(taken)]:
+                    taken.append(fits[0])
+                    left.remove(fits[0])
+                trials.append((length * (1 + 0.1 * length / max(lengths)) / sum(taken), length, taken))
+        taken = min(trials)[2]
+        for x in taken:
+            waiting.remove(x)
+        made.append((min(x for x in lengths if x >= sum(taken)), taken))
+    return made
+
+
+def test_packing_equals_plain_best_fit():
+    rng = random.Random(7)
+    for _ in range(60):
+        sizes = [rng.choice([rng.randint(1, 64), rng.randint(1, 9)]) for _ in range(rng.randint(1, 40))]
+        sequence, offset, lengths = pack_sizes(np.array(sizes), (8, 16, 32, 64))
+        found = [(int(length), [sizes[i] for i in sorted(np.flatnonzero(sequence == k), key=lambda i: offset[i])]) for k, length in enumerate(lengths)]
+        assert found == plain_best_fit(sizes, (8, 16, 32, 64))
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     from tokenizers import Tokenizer
 
@@ -232,6 +300,18 @@ def test_shards(spark):
     assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 1
 
 
+def test_shards_do_not_depend_on_settings_or_column_names(spark):
+    rows = spark.range(500).selectExpr("id AS doc_id", "id % 7 AS block", "id AS rank", "'x' AS place", "id % 3 AS `a.b`", "0 AS row", "1 AS start", "2 AS bin")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for partitions in ("3", "16"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        found.append(sorted(map(tuple, shard_rows(rows.repartition(int(partitions)), 7, block_rows=40).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and [r[:8] for r in found[0]] == sorted(map(tuple, rows.collect()))
+    assert shard_rows(rows.limit(0), 7).isEmpty()
+
+
 def test_hypergeometric_draws():
     rng = random.Random(2)
     drawn = [hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]
