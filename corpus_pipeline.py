@@ -2,7 +2,8 @@
 
 Five stages, each written before the next one reads it: quality rules, near
 duplicates, benchmark passages, secrets, packing. All but the last return
-documents with the columns they came with.
+documents with the columns they came with, whatever these are called. An empty
+table passes through all of them.
 """
 
 from __future__ import annotations
@@ -22,62 +23,64 @@ from stratus.workspace import fresh_dir
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own each, ``_row``, in the order of their ids; nulls come last.
+    """The documents as ``doc`` with a number of their own each, ``row``, in the order of their ids; nulls come last.
 
     Unique whole-number ids are such numbers. Where ids repeat or are null, the
     rows are numbered and written, so that every later read sees the same numbers.
+    ``text`` and ``lang`` stand beside them for the operators.
     """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
     if dict(docs.dtypes)["doc_id"] in ("int", "bigint") and unclear.isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
-    folder = fresh_dir(spark, "numbered")
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+        rows = docs.select(F.col("doc_id").alias("row"), whole)
+    else:
+        folder = fresh_dir(spark, "numbered")
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).select(whole)
+        ordered.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+        rows = spark.read.parquet(folder)
+    return rows.select("row", "doc", "doc.text", "doc.lang")
 
 
-def _matching(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The numbered documents that are among the verdicts, without their numbers."""
-    return docs.join(verdicts.select("_row"), "_row", "left_semi").drop("_row")
+def _matching(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are among the verdicts."""
+    return rows.join(verdicts.select("row"), "row", "left_semi").select("doc.*")
 
 
-def _with_text(docs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The numbered documents with new texts (``_row``, ``_new``) where there are any, and their lengths in step."""
-    text = F.coalesce("_new", "text")
-    length = F.when(F.col("_new").isNull(), F.col("n_chars")).otherwise(F.length("_new"))
-    changed = docs.join(changes.where("_new IS NOT NULL"), "_row", "left")
-    return changed.withColumns({"text": text, "n_chars": length.cast(dict(docs.dtypes)["n_chars"])}).select(docs.columns).drop("_row")
+def _with_text(rows: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """The documents with the new texts of ``column`` where there are any, and their lengths in step."""
+    changes = found.select("row", F.col(column).alias("new")).where("new IS NOT NULL")
+    changed, length = F.col("new").isNotNull(), F.length("new").cast(rows.select("doc.n_chars").dtypes[0][1])
+    doc = F.when(changed, F.col("doc").withField("text", F.col("new")).withField("n_chars", length)).otherwise(F.col("doc"))
+    return rows.join(changes, "row", "left").select(doc.alias("doc")).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts do not; equal rows stay or go together."""
     rows = _numbered(spark, docs)
-    return _matching(rows, quality_report(rows, id_col="_row").where("kept"))
+    return _matching(rows, quality_report(rows, id_col="row").where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
+    """One document of each group of near duplicates, and all others. Repeated rows are such a group."""
     rows = _numbered(spark, docs)
-    return _matching(rows, near_duplicates(rows, id_col="_row").where("kept"))
+    return _matching(rows, near_duplicates(rows, id_col="row").where("kept"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that benchmark items contain; those with nothing left are dropped."""
     rows = _numbered(spark, docs)
-    found = find_passages(rows, read_table(spark, tables_dir, "benchmark"), id_col="_row")
-    cleaned = _with_text(rows, found.select("_row", F.col("cleaned").alias("_new")))
+    cleaned = _with_text(rows, find_passages(rows, read_table(spark, tables_dir, "benchmark"), id_col="row"), "cleaned")
     return cleaned.where(F.length(F.trim("text")) > 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their secrets replaced by a mark."""
+    """Documents with their secrets replaced by a mark; all rows stay."""
     rows = _numbered(spark, docs)
-    found = scan_secrets(rows, train_models(labelled_samples(spark)), id_col="_row")
-    return _with_text(rows, found.select("_row", F.col("redacted").alias("_new")))
+    return _with_text(rows, scan_secrets(rows, train_models(labelled_samples(spark)), id_col="row"), "redacted")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences. A null text is one end token."""
     return pack_documents(token_counts(docs, tokenizer_file()))
 
 
