@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
@@ -23,11 +24,10 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 _RUNS = re.compile(r" (?<=\s )")
 #: Signs that make up a token run of their own behind a letter or digit.
 _SIGNS = ".,!?;:$%&*#"
-#: How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_SIGNS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-#: The letters from À to ÿ as the signs of their two UTF-8 bytes.
-_LETTER_SIGNS = {c: chr(c).encode().decode("latin-1").translate(_BYTE_SIGNS) for c in range(0xC0, 0x100)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+#: How byte-level vocabularies write each byte: printable ones as themselves, the others from U+0100 on.
+_BYTE_SIGNS = "".join(chr(b if b in _PRINTABLE else 0x100 + _OTHERS.index(b)) for b in range(256))
 #: Letters, which are merged as one run with the space before them, and signs, which are the next.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:$%&*#]*")
 
@@ -75,16 +75,19 @@ class WordTokens:
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode``, for plain words behind a space, which go to the merges without being cut up first."""
+        if not words:
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
         merge, signs = self.tokenizer.model.tokenize, {"": []}
-        ids, sizes, space = array("I"), array("q"), _BYTE_SIGNS[ord(" ")]
-        for word in words:
-            stem = word.rstrip(_SIGNS)
-            rest = word[len(stem) :]
-            if rest not in signs:
-                signs[rest] = [t.id for t in merge(rest)]
-            if not stem.isascii():
-                stem = stem.translate(_LETTER_SIGNS)
-            found = [t.id for t in merge(space + stem)] + signs[rest]
+        ids, sizes = array("I"), array("q")
+        stems = [word.rstrip(_SIGNS) for word in words]
+        pieces = charmap_decode((" " + "\n ".join(stems)).encode(), "strict", _BYTE_SIGNS)[0].split(_BYTE_SIGNS[ord("\n")])
+        for word, stem, piece in zip(words, stems, pieces):
+            found = [t.id for t in merge(piece)]
+            if len(stem) < len(word):
+                rest = word[len(stem) :]
+                if rest not in signs:
+                    signs[rest] = [t.id for t in merge(rest)]
+                found += signs[rest]
             ids.extend(found)
             sizes.append(len(found))
         return np.array(ids, np.uint32), np.array(sizes, np.int64)
