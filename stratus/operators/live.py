@@ -17,6 +17,7 @@ from stratus.functions.columns import (
     ANOMALY_THRESHOLD,
     DEFAULT_ZONE,
     anomaly_flag,
+    localize_utc,
     ntz_epoch_seconds,
     strip_whitespace,
 )
@@ -46,6 +47,8 @@ def score_live(
 def valid_zone_names(spark: SparkSession) -> DataFrame:
     """The IANA time-zone names known to the Python time-zone database (a few hundred rows)."""
     names = sorted(zoneinfo.available_timezones())
+    if not names:
+        raise RuntimeError("No time-zone database found; install the tzdata package where the Spark driver runs")
     return spark.createDataFrame([(n,) for n in names], "zone string")
 
 
@@ -113,6 +116,34 @@ def live_readings_distinct(readings: DataFrame) -> DataFrame:
     )
 
 
+def live_daily_extremes(
+    readings: DataFrame, lookup: DataFrame, zone: str = DEFAULT_ZONE, threshold: float = ANOMALY_THRESHOLD
+) -> DataFrame:
+    """Live days as the history has them: the greatest and least temperature of each station and local date.
+
+    The day's maximum is judged against the baselines of daily maxima, unlike
+    single readings, most of which lie below them. ``readings`` counts the
+    day's reading times, however often each was polled, and ``hours`` the UTC
+    clock hours with a reading, so that hardly covered days can be told apart.
+    """
+    days = (
+        live_readings_distinct(readings)
+        .groupBy("station", localize_utc("time_utc", zone).cast("date").alias("date"))
+        .agg(
+            F.max("temperature").alias("TMAX"),
+            F.min("temperature").alias("TMIN"),
+            F.count(F.lit(1)).alias("readings"),
+            F.count_distinct(F.date_trunc("hour", F.col("time_utc"))).alias("hours"),
+        )
+        .withColumns({"month": F.month("date"), "day": F.dayofmonth("date")})
+    )
+    return days.join(lookup, ["station", "month", "day"], "left").select(
+        "station", "date", "TMAX", "TMIN", "readings", "hours",
+        anomaly_flag("TMAX", "daily_mean", threshold).alias("daily_flag"),
+        anomaly_flag("TMAX", "monthly_mean", threshold).alias("monthly_flag"),
+    )
+
+
 def live_anomaly_alerts(scored: DataFrame) -> DataFrame:
     """One alert per (station, reading time) whose daily flag is Above or Below.
 

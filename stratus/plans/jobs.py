@@ -343,6 +343,12 @@ def live_readings_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.live_readings_distinct(History(spark, tables_dir).readings)
 
 
+def live_daily_extremes(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Daily maximum and minimum of live readings, with the maximum judged like a day of the history."""
+    h = History(spark, tables_dir)
+    return live.live_daily_extremes(h.readings, h.lookup, zone)
+
+
 def live_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live readings flagged Above or Below the calendar-day baseline."""
     return live.live_anomaly_alerts(History(spark, tables_dir).scored())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -82,3 +83,24 @@ def test_column_checks_equal_counts_over_all_rows(spark, odd):
     assert [tuple(r) for r in jobs.check_columns(spark, odd).collect()] == [(f"column:{c}", counts[c], True) for c in columns]
     checks = {r.check: r.observed for r in jobs.validate_history(spark, odd).where("station IS NULL").collect()}
     assert checks["row_count"] == flagged.count() and checks["column:daily_flag"] == counts.daily_flag
+
+
+def test_live_days_equal_a_plain_count(spark, odd):
+    zone = ZoneInfo("America/New_York")
+    days = {}
+    for r in jobs.live_readings_distinct(spark, odd).collect():
+        date = r.time_utc.replace(tzinfo=dt.timezone.utc).astimezone(zone).date()
+        days.setdefault((r.station, date), []).append((r.temperature, r.time_utc.replace(minute=0, second=0)))
+    daily = {(r.station, r.month, r.day): r.daily_mean for r in jobs.daily_baseline(spark, odd).collect()}
+    monthly = {(r.station, r.month): r.monthly_mean for r in jobs.monthly_baseline(spark, odd).collect()}
+
+    def flag(value, mean):
+        departure = mean is not None and round(value - mean, 9)
+        return None if mean is None else "Above" if departure > 3 else "Below" if departure < -3 else "Average"
+
+    expected = []
+    for (station, date), readings in days.items():
+        top = max(t for t, _ in readings)
+        flags = flag(top, daily.get((station, date.month, date.day))), flag(top, monthly.get((station, date.month)))
+        expected.append((station, date, top, min(t for t, _ in readings), len(readings), len({h for _, h in readings}), *flags))
+    assert sorted(map(tuple, jobs.live_daily_extremes(spark, odd).collect()), key=str) == sorted(expected, key=str)
