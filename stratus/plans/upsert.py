@@ -3,9 +3,9 @@
 A record key is (station, year, month, element). Every record in the batch
 replaces all rows of that key; other rows stay as they are. Only the
 year-month partitions the batch touches are rewritten: the new content of
-those partitions is staged under the shared checkpoint folder first (so the
-table is never read and overwritten by the same job) and then swapped in
-with dynamic partition overwrite. Re-running with the same batch gives the
+those partitions is staged beside the table first (so the table is never read
+and overwritten by the same job) and then swapped in with dynamic partition
+overwrite. Re-running with the same batch gives the
 same table.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stratus.schemas import LONG_COLUMNS, LONG_SCHEMA
 from stratus.sources.archive import decode_month_records, explode_days
-from stratus.workspace import fresh_dir
 
 RECORD_KEY = ["station", "year", "month", "element"]
 
@@ -70,7 +69,13 @@ def change_report(lines: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def upsert_archive_months(spark: SparkSession, lines: DataFrame, table_path: str) -> None:
-    """Replace the records contained in ``lines`` inside the table at ``table_path``."""
+    """Replace the records contained in ``lines`` inside the table at ``table_path``.
+
+    New content is staged in the folder ``<table_path>-merges`` beside the table.
+    If a merge stops while partitions are swapped, the next one finishes it first.
+    """
+    merges = f"{table_path.rstrip('/')}-merges"
+    last = _finish_earlier(spark, merges, table_path)
     batch = latest_records(lines)
     touched = batch.select("year", "month").distinct()
     existing = spark.read.schema(LONG_SCHEMA).parquet(table_path)
@@ -80,13 +85,33 @@ def upsert_archive_months(spark: SparkSession, lines: DataFrame, table_path: str
         .select(*LONG_COLUMNS)
     )
     replacement = kept.unionByName(explode_days(batch).select(*LONG_COLUMNS))
-    staging = fresh_dir(spark, "upsert_staging")
-    replacement.write.mode("overwrite").parquet(staging)
+    number = last + 1
+    replacement.write.mode("overwrite").parquet(f"{merges}/{number}")
+    _note(spark, merges, number, swapped=False)
+    _swap_in(spark, merges, number, table_path)
+
+
+def _note(spark: SparkSession, merges: str, number: int, swapped: bool) -> None:
+    spark.createDataFrame([(number, swapped)], "number int, swapped boolean").coalesce(1).write.mode("append").parquet(f"{merges}/log")
+
+
+def _swap_in(spark: SparkSession, merges: str, number: int, table_path: str) -> None:
+    """Put the new content of the touched partitions in place; doing it again changes nothing."""
     (
-        spark.read.parquet(staging)
+        spark.read.schema(LONG_SCHEMA).parquet(f"{merges}/{number}")
         .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(table_path)
     )
+    _note(spark, merges, number, swapped=True)
+
+
+def _finish_earlier(spark: SparkSession, merges: str, table_path: str) -> int:
+    """Finish a merge that was staged but stopped before it was in place; returns the last merge's number."""
+    spark.createDataFrame([], "number int, swapped boolean").write.mode("ignore").parquet(f"{merges}/log")
+    last = spark.read.parquet(f"{merges}/log").orderBy(F.desc("number"), F.desc("swapped")).first()
+    if last and not last.swapped:
+        _swap_in(spark, merges, last.number, table_path)
+    return last.number if last else 0

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators.neighbours import neighbour_flags
-from stratus.plans import jobs
+from stratus.plans import jobs, upsert
 from stratus.plans.history import History
 from stratus.plans.upsert import RECORD_KEY, change_report, latest_records
-from stratus.sources.archive import explode_days
+from stratus.sources.archive import decode_archive, explode_days, read_partitioned_long, write_partitioned
 from stratus.sources.observations import load_long
 from tests.compare import assert_same_rows, spark_rows
 
@@ -65,6 +65,22 @@ def test_changed_added_and_removed_days(spark):
     assert change_report(lines.limit(0), table).isEmpty()
 
 
+def test_a_stopped_merge_is_finished_by_the_next(spark, scratch_dir, monkeypatch):
+    def lines(month, value):
+        text = f"USW000147392020{month:02}TMAX" + f"{value:5}   " * 31
+        return spark.createDataFrame([("f", 1, text)], "file_name string, line_no int, line string")
+
+    table = f"{scratch_dir}/table"
+    write_partitioned(decode_archive(lines(1, 1).union(lines(2, 2))), table)
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_swap_in", lambda *_: None)  # stops before anything is in place
+        upsert.upsert_archive_months(spark, lines(1, 10), table)
+    upsert.upsert_archive_months(spark, lines(2, 20), table)
+    upsert.upsert_archive_months(spark, lines(3, 30), table)
+    values = read_partitioned_long(spark, table).groupBy("month", "value").count().collect()
+    assert sorted(map(tuple, values)) == [(1, 10, 31), (2, 20, 31), (3, 30, 31)]
+
+
 def plain_neighbours(flags, places, radius):
     def distance(a, b):
         (p, l), (q, m) = (map(math.radians, places[x]) for x in (a, b))
