@@ -7,7 +7,7 @@ over one station is bounded by the number of days in its record (about
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.operators.quality import HIGH_C, LOW_C
@@ -196,3 +196,50 @@ def station_trend(pivot: DataFrame) -> DataFrame:
         F.when(F.col("days") > 1, slope).alias("trend_per_decade"),
         F.when(F.col("days") > 2, error).alias("std_error"),
     )
+
+
+def climate_indices(pivot: DataFrame) -> DataFrame:
+    """Standard yearly climate indices of each station, from its daily means.
+
+    Temperatures outside the plausible range count as missing. Precipitation
+    comes in tenths of a millimetre and is reported in millimetres; a wet day has
+    at least one. An index is null if its element has no value in the year.
+    Spells and five-day sums stay within the year and need unbroken dates.
+    ``tmax_days``, ``tmin_days`` and ``prcp_days`` tell how complete a year is.
+    Years are dealt to tasks once, and windows hold at most one year of a station.
+    """
+    key = ["station", "year"]
+    tmax, tmin = (F.when(F.round(c, 9).between(LOW_C, HIGH_C), F.round(c, 9)).alias(c.lower()) for c in ("TMAX", "TMIN"))
+    rain = F.round("PRCP", 9)
+    days = pivot.repartition(*key).select(*key, F.dayofyear("date").alias("day"), tmax, tmin, rain.alias("rain"), (rain >= 10).alias("wet"))
+
+    last_five = Window.partitionBy(*key).orderBy("day").rangeBetween(-4, 0)
+    of_kind = Window.partitionBy(*key, "wet")
+    days = days.withColumns({
+        "five_days": F.when(F.count("rain").over(last_five) == 5, F.sum("rain").over(last_five)),
+        # Successive dates of one kind share the difference between date and rank.
+        "spell": F.col("day") - F.row_number().over(of_kind.orderBy("day")),
+    })
+    days = days.withColumn("spell_days", F.count("rain").over(Window.partitionBy(*key, "wet", "spell")))
+
+    def where_any(element: str, value: Column) -> Column:
+        return F.when(F.count(element) > 0, value)
+
+    def longest(kind: Column) -> Column:
+        return where_any("rain", F.coalesce(F.max(F.when(kind, F.col("spell_days"))), F.lit(0)))
+
+    return days.groupBy(*key).agg(
+        where_any("tmin", F.count_if(F.col("tmin") < 0)).alias("frost_days"),
+        where_any("tmax", F.count_if(F.col("tmax") < 0)).alias("ice_days"),
+        where_any("tmax", F.count_if(F.col("tmax") > 25)).alias("summer_days"),
+        where_any("tmin", F.count_if(F.col("tmin") > 20)).alias("tropical_nights"),
+        F.max("tmax").alias("highest_tmax"),
+        F.min("tmin").alias("lowest_tmin"),
+        (F.max("rain") / 10).alias("wettest_day_mm"),
+        (F.max("five_days") / 10).alias("wettest_5days_mm"),
+        longest(~F.col("wet")).alias("dry_spell"),
+        longest(F.col("wet")).alias("wet_spell"),
+        F.count("tmax").alias("tmax_days"),
+        F.count("tmin").alias("tmin_days"),
+        F.count("rain").alias("prcp_days"),
+    )

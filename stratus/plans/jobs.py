@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import DEFAULT_ZONE, KEY_ELEMENTS
-from stratus.operators import anomaly, climate, daily, forecast, live, neighbours, quality, views
+from stratus.operators import anomaly, climate, daily, forecast, live, neighbours, quality, screening, views
 from stratus.plans.history import History
 from stratus.sources import archive, observations, payloads
 from stratus.sources.export import read_combined_csv, write_csv
@@ -177,6 +177,11 @@ def monthly_climate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.monthly_climate_summary(daily.pivot_daily(History(spark, tables_dir).days))
 
 
+def climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly climate indices of each station, such as frost days, heaviest rain and longest dry spell."""
+    return climate.climate_indices(daily.pivot_daily(History(spark, tables_dir).days))
+
+
 def network_daily_flag_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, how many stations were flagged Above and Below."""
     return climate.network_daily_flag_share(History(spark, tables_dir).date_flags)
@@ -280,6 +285,24 @@ def validate_history(spark: SparkSession, tables_dir: str, output: str | None =
     return spark.read.parquet(f"{base}/checks")
 
 
+def screen_temperature_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Judge every daily temperature, quarantine the faulty ones and rebuild both baselines without them.
+
+    Writes ``screened``, ``quarantine``, ``daily_baseline`` and
+    ``monthly_baseline`` under the output folder; returns the screened rows.
+    :func:`score_live` takes the two baselines as ``stored``.
+    """
+    base = _out(spark, output, "screen_temperature_history")
+    temperatures = screening.daily_temperatures(History(spark, tables_dir).days)
+    screening.screen_temperatures(temperatures).write.mode("overwrite").parquet(f"{base}/screened")
+    screened = spark.read.parquet(f"{base}/screened")
+    screened.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{base}/quarantine")
+    passing = screening.screened_days(screened)
+    anomaly.daily_baseline(passing).write.mode("overwrite").parquet(f"{base}/daily_baseline")
+    anomaly.monthly_baseline(passing).write.mode("overwrite").parquet(f"{base}/monthly_baseline")
+    return screened
+
+
 def deduplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One observation per station, date and element with copy counts."""
     return quality.deduplicate_observations(History(spark, tables_dir).valid)
