@@ -9,8 +9,10 @@ stands, and a task scores each distinct word once.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -61,15 +63,17 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return map_batches(texts, count, "key long, gram string, n long").groupBy("key", "gram").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: DataFrame) -> tuple[float, float, float]:
-    """What modified Kneser-Ney takes from counts of one, two, and three or more."""
-    once = counts.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first()
+def discounts(once: Sequence[int]) -> tuple[float, float, float]:
+    """What modified Kneser-Ney takes from counts of one, two, and three or more.
+
+    ``once`` tells how many n-grams were counted one, two, three and four times.
+    """
     share = once[0] / (once[0] + 2 * once[1]) if once[0] else 0.5
     return tuple(min(max(i - (i + 1) * share * once[i] / max(1, once[i - 1]), 0.1 * i), 0.9 * i) for i in (1, 2, 3))
 
 
 def smooth(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``key`` and the interpolated probability ``p`` of each counted n-gram's last character after the others.
+    """``key`` and ``log_p``, the interpolated log-probability of each counted n-gram's last character after the others.
 
     Orders below the highest count how many different characters an n-gram follows.
     """
@@ -78,7 +82,7 @@ def smooth(counts: DataFrame, order: int = ORDER) -> DataFrame:
         levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")))
     lower = None
     for k, level in enumerate(reversed(levels)):
-        one, two, more = _discounts(level)
+        one, two, more = discounts(level.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first())
         cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         context = Window.partitionBy(F.expr(f"substring(gram, 1, {k})"))
         rows = level.withColumns({"cut": cut, "total": F.sum("n").over(context), "suffix": F.expr("substring(gram, 2)")})
@@ -86,38 +90,51 @@ def smooth(counts: DataFrame, order: int = ORDER) -> DataFrame:
         rows = rows.withColumn("below", F.lit(1 / (level.count() + 1))) if lower is None else rows.join(lower, "suffix")
         p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("below")
         lower = rows.select(F.col("gram").alias("suffix"), p.alias("below"))
-    return rows.select("key", p.alias("p"))
+    return rows.select("key", F.log(p).alias("log_p"))
 
 
-def publish(smoothed: DataFrame) -> str:
-    """Give every executor the model's arrays; returns the name to score with.
+def publish(table: DataFrame) -> str:
+    """Give every executor the columns of a table as arrays, sorted by ``key``; returns the name to find them by.
 
-    The driver sorts one slice of the hash range at a time.
+    The driver holds one slice of the range of keys at a time.
     """
-    name, spark = f"grams-{uuid.uuid4().hex}", smoothed.sparkSession
-    slices = -(-smoothed.count() // SLICE_GRAMS) or 1
-    edges = [-(2**63) + i * 2**64 // slices for i in range(slices)] + [2**63 - 1]
-    keys, logs = [], []
-    for low, high in zip(edges, edges[1:]):
-        table = smoothed.where(F.col("key").between(low, high - (high != edges[-1]))).toArrow()
-        found = table["key"].to_numpy()
-        order = np.argsort(found)
-        keys.append(found[order].tobytes())
-        logs.append(np.log(table["p"].to_numpy()[order]).astype(np.float32).tobytes())
-    distribute(spark, f"{name}.keys", keys)
-    distribute(spark, f"{name}.logs", logs)
+    name, spark = f"table-{uuid.uuid4().hex}", table.sparkSession
+    table = table.checkpoint()
+    low, high, rows = table.agg(F.min("key"), F.max("key"), F.count("*")).first()
+    low, high, slices = low or 0, high or 0, -(-rows // SLICE_GRAMS) or 1
+    edges = [low + i * (high - low + 1) // slices for i in range(slices)] + [high + 1]
+
+    def column(values: str) -> Iterator[bytes]:
+        for start, end in zip(edges, edges[1:]):
+            part = table.where(F.col("key").between(start, end - 1)).select("key", F.col(values).alias("value")).toArrow()
+            order = np.argsort(part["key"].to_numpy())
+            yield part["value"].to_numpy()[order].astype(np.int64 if values == "key" else np.float32).tobytes()
+
+    for c in table.columns:
+        distribute(spark, f"{name}.{c}", column(c))
     return name
 
 
-@lru_cache(maxsize=2)
-def _arrays(name: str) -> tuple[np.ndarray, np.ndarray]:
-    return np.memmap(local_copy(f"{name}.keys"), np.int64, "r"), np.memmap(local_copy(f"{name}.logs"), np.float32, "r")
+@lru_cache(maxsize=8)
+def _array(file: str, kind: type) -> np.ndarray:
+    path = local_copy(file)
+    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
+
+
+class Arrays:
+    """The published columns of a table, mapped into memory: ``Arrays(name)["key"]``."""
+
+    def __init__(self, name: str) -> None:
+        self.name = name
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        return _array(f"{self.name}.{column}", np.int64 if column == "key" else np.float32)
 
 
 def score(name: str, words: list[str], order: int = ORDER) -> np.ndarray:
     """The log-probability of each word, its end included; all words must be from the texts that were counted."""
     if not words:
         return np.empty(0)
-    keys, logs = _arrays(name)
+    keys, logs = (Arrays(name)[c] for c in ("key", "log_p"))
     wanted, _, sizes = gram_keys(words, order)
     return np.add.reduceat(logs[np.searchsorted(keys, wanted)].astype(float), np.cumsum(sizes) - sizes)

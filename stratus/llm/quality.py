@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from stratus.llm.ngram_model import ORDER, count_grams, publish, score, smooth
 from stratus.llm.text import map_batches, mix, utf8, window_hashes
+from stratus.llm.word_model import TEXTS, WordModel, numbered_words, score_words, train_words
 from stratus.workspace import checkpoint_root
 
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 FEWEST_WORDS = 50
 #: Perplexity bands reach this many interquartile ranges beyond the quartiles of a language.
 REACH = 3.0
+#: The same for what word order adds to the perplexity, above the upper quartile only.
+ORDER_REACH = 2.0
 
 
 def repeated_words(codes: np.ndarray) -> int:
@@ -32,51 +35,60 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measure(docs: DataFrame, model: str, kind: str, order: int) -> DataFrame:
+def _measure(docs: DataFrame, characters: str, pairs: WordModel, kind: str, order: int) -> DataFrame:
     """Counts and the log-probability of each document; distinct words are scored once for some documents at a time."""
 
     def measure(batch: pa.RecordBatch) -> dict:
         rows = []
         everything = [t or b"" for t in batch.column(2).to_pylist()]
-        for texts in (everything[i : i + 1000] for i in range(0, len(everything), 1000)):
-            index: dict[bytes, int] = {}
-            codes = [np.fromiter((index.setdefault(w, len(index)) for w in t.split()), np.int64) for t in texts]
-            scores = score(model, [w.decode() for w in index], order)
-            for raw, found in zip(texts, codes):
+        for texts in (everything[i : i + TEXTS] for i in range(0, len(everything), TEXTS)):
+            words, codes = numbered_words(texts)
+            spelling = score(characters, [w.decode() for w in words], order)
+            scores = score_words(pairs, words, codes, spelling)
+            for raw, found, log_p in zip(texts, codes, scores.tolist()):
                 text = raw.decode()
                 chars = len(text) - sum(map(text.count, SPACES))
-                rows.append((len(found), chars, sum(map(text.count, SYMBOLS)), repeated_lines(raw), repeated_words(found), float(scores[found].sum())))
-        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_p")
+                rows.append((len(found), chars, sum(map(text.count, SYMBOLS)), repeated_lines(raw), repeated_words(found), float(spelling[found].sum()), log_p))
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "spelling", "log_p")
         return {"id": batch.column(0), "lang": batch.column(1), **dict(zip(names, map(list, zip(*rows))))}
 
-    return map_batches(docs, measure, f"id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_p double")
+    return map_batches(docs, measure, f"id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, spelling double, log_p double")
 
 
-def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", reach: float = REACH, order: int = ORDER) -> DataFrame:
+def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", reach: float = REACH, order_reach: float = ORDER_REACH, order: int = ORDER) -> DataFrame:
     """Judge every document by fixed rules and by its perplexity among the texts of its language.
 
     Returns one row for each input row: ``id_col``, ``n_words``, ``word_chars``
     (characters in words), ``n_symbols``, ``n_dup_lines`` (lines equal to an
     earlier one), ``n_repeat_words`` (words in three-word windows that occur
     again), ``base_failed`` (under 50 words, or more than half of them
-    repeated), ``log_perplexity`` (per character) and ``kept``. A document that
-    passes the fixed rules is kept if its perplexity lies within the band of its
-    language. The model and the bands
-    come from all documents; one model serves all languages, as texts mix them. Null and empty
+    repeated), ``log_perplexity`` (per character, of each word after the one before
+    it), ``spelling_perplexity`` (of the words alone, by their characters) and
+    ``kept``. A document that passes the fixed rules is kept if its spelling lies
+    within the band of its language, and if the order of its words does not make
+    it less likely than is usual there. No document is rejected for a likely word
+    order: texts with many near copies have one. The models and the bands come
+    from all documents; the models serve all languages, as texts mix them. Null and empty
     texts have no words and fail; a null language is a language of its own.
     """
     checkpoint_root(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), utf8(text_col).alias("_text"))
     counts = count_grams(source.select("_text"), order).checkpoint()
-    rows = _measure(source, publish(smooth(counts, order).checkpoint()), kind, order)
+    chars = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = _measure(source, publish(smooth(counts, order)), train_words(source.select("_text"), chars), kind, order)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     symbols = F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1))
-    measured = rows.withColumn("base_failed", failed).withColumn("log_perplexity", -F.col("log_p") / symbols).drop("log_p").checkpoint()
-    quartiles = measured.where("NOT base_failed").groupBy("lang").agg(F.percentile_approx("log_perplexity", [0.25, 0.75]).alias("q"))
+    # Rounding makes equal texts equal, also where a language has no others and its bands no width.
+    measured = rows.withColumn("base_failed", failed).withColumns({name: F.round(-F.col(total) / symbols, 9) for name, total in (("log_perplexity", "log_p"), ("spelling_perplexity", "spelling"))}).drop("log_p", "spelling").checkpoint()
+    order_cost = F.round(F.col("log_perplexity") - F.col("spelling_perplexity"), 9)
+    quartiles = measured.where("NOT base_failed").groupBy("lang").agg(
+        *[F.percentile_approx(value, [0.25, 0.75]).alias(name) for value, name in (("spelling_perplexity", "q"), (order_cost, "o"))]
+    )
     width = reach * (F.col("q")[1] - F.col("q")[0])
-    bands = quartiles.select("lang", (F.col("q")[0] - width).alias("low"), (F.col("q")[1] + width).alias("high"))
-    within = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False))
-    judged = measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & within)
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_perplexity", "kept"]
+    highest_cost = F.col("o")[1] + order_reach * (F.col("o")[1] - F.col("o")[0])
+    bands = quartiles.select("lang", (F.col("q")[0] - width).alias("low"), (F.col("q")[1] + width).alias("high"), highest_cost.alias("highest_cost"))
+    within = F.col("spelling_perplexity").between(F.col("low"), F.col("high")) & (order_cost <= F.col("highest_cost"))
+    judged = measured.join(bands, "lang", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_perplexity", "spelling_perplexity", "kept"]
     return judged.select(F.col("id").alias(id_col), *columns)

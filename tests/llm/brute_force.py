@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from itertools import permutations
@@ -178,3 +179,26 @@ def vector_codes(rows, parts, entries, rounds):
         books.append(book)
     found = [[nearest(part[r], book) for part, book in zip(pieces, books)] for r in range(len(rows))]
     return [([c for _, c in x], sum(d for d, _ in x)) for x in found], books
+
+
+def word_order_scores(texts, below, cuts):
+    """Log-probability of each text from sets of three-word runs, leaving out the run that is judged."""
+    split = [[None, None, *t.split()] for t in texts]
+    runs = {tuple(words[i - 2 : i + 1]) for words in split for i in range(2, len(words))}
+    pairs = Counter(run[1:] for run in runs)
+    followers = {}
+    for (context, _), n in pairs.items():
+        followers.setdefault(context, []).append(n)
+    scores = []
+    for words in split:
+        total = 0.0
+        for context, word in zip(words[1:], words[2:]):
+            n, counts = pairs[context, word], followers[context]
+            others = sum(counts) - 1
+            base = math.exp(below(word))
+            if others:
+                rest = sum(cuts[min(c, 3)] for c in counts) - cuts[min(n, 3)] + cuts[min(n - 1, 3)]
+                base = (n - 1 - cuts[min(n - 1, 3)] + rest * base) / others
+            total += math.log(base)
+        scores.append(total)
+    return scores

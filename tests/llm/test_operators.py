@@ -29,6 +29,7 @@ from stratus.llm.substring_dedup import remove_repeats
 from stratus.llm.token_files import token_checksums, write_tokens
 from stratus.llm.tokens import WordTokens
 from stratus.llm.url_filter import filter_urls
+from stratus.llm.word_model import numbered_words, score_words, train_words
 from tests.llm import brute_force
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -289,6 +290,28 @@ def test_quality(spark):
     assert not any(r.kept and r.base_failed for r in rows)
 
 
+def test_word_order_model(spark):
+    docs = [t.encode() for _, t in corpus() if t]
+    texts = spark.createDataFrame([(bytearray(t),) for t in docs + docs[:9]], "text binary").repartition(3)
+    model = train_words(texts, 1)
+    words, codes = numbered_words(docs)
+    below = np.array([-0.5 - len(w) for w in words])
+    found = score_words(model, words, codes, below)
+    assert np.allclose(found, brute_force.word_order_scores(docs, lambda w: -0.5 - len(w), model.cuts))
+
+
+def test_shuffled_words_are_less_likely(spark):
+    rng = random.Random(8)
+    phrases = [[f"w{rng.randrange(400)}" for _ in range(6)] for _ in range(60)]
+    texts = [" ".join(w for p in rng.sample(phrases, 20) for w in p) for _ in range(200)]
+    shuffled = [" ".join(rng.sample(t.split(), 120)) for t in texts[:4]]
+    copies = [(t, "copies") for t in texts[:1] * 30]
+    docs = [(i, *row) for i, row in enumerate([(t, "en") for t in texts + shuffled] + copies)]
+    rows = quality_report(spark.createDataFrame(docs, "doc_id long, text string, lang string")).orderBy("doc_id").collect()
+    assert not any(r.kept for r in rows[200:204])
+    assert all(r.kept for r in rows[:200]) and all(r.kept for r in rows[204:])
+
+
 def test_shards(spark):
     docs = corpus()
     rows = shard_rows(table(spark, docs), 7, block_rows=10).collect()
