@@ -94,12 +94,11 @@ def smooth(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def publish(table: DataFrame) -> str:
-    """Give every executor the columns of a table as arrays, sorted by ``key``; returns the name to find them by.
+    """Give every executor the columns of a written table as arrays, sorted by ``key``; returns the name to find them by.
 
     The driver holds one slice of the range of keys at a time.
     """
     name, spark = f"table-{uuid.uuid4().hex}", table.sparkSession
-    table = table.checkpoint()
     low, high, rows = table.agg(F.min("key"), F.max("key"), F.count("*")).first()
     low, high, slices = low or 0, high or 0, -(-rows // SLICE_GRAMS) or 1
     edges = [low + i * (high - low + 1) // slices for i in range(slices)] + [high + 1]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.ngram_model import ORDER, count_grams, publish, score, smooth
+from stratus.llm.side_files import stored
 from stratus.llm.text import map_batches, mix, utf8, window_hashes
 from stratus.llm.word_model import TEXTS, WordModel, numbered_words, score_words, train_words
 from stratus.workspace import checkpoint_root
@@ -76,7 +77,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), utf8(text_col).alias("_text"))
     counts = count_grams(source.select("_text"), order).checkpoint()
     chars = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = _measure(source, publish(smooth(counts, order)), train_words(source.select("_text"), chars), kind, order)
+    rows = _measure(source, publish(stored(smooth(counts, order))), train_words(source.select("_text"), chars), kind, order)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     symbols = F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1))
     # Rounding makes equal texts equal, also where a language has no others and its bands no width.

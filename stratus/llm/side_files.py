@@ -1,4 +1,4 @@
-"""Files of lookup arrays that every executor maps into memory."""
+"""Tables written to the shared folder, and files of lookup arrays that every executor maps into memory."""
 
 from __future__ import annotations
 
@@ -6,11 +6,18 @@ import os
 from collections.abc import Iterable
 
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stratus.workspace import fresh_dir
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written and read back: like a checkpoint, but compressed."""
+    folder = fresh_dir(table.sparkSession, "tables")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def distribute(spark: SparkSession, name: str, parts: Iterable[bytes]) -> None:
     """Write a file to the shared folder, part by part, and have Spark copy it to every executor.
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.ngram_model import Arrays, discounts, publish
+from stratus.llm.side_files import stored
 from stratus.llm.text import map_batches, mix, word_hashes
 
 CONTEXT_BITS, WORD_BITS, BEFORE_BITS = 28, 20, 16
@@ -62,44 +63,58 @@ def word_runs(words: list[bytes], codes: list[np.ndarray]) -> np.ndarray:
     return runs[flat[2:] != len(words)]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[_firsts(values)]
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
 def _pack(runs: np.ndarray) -> bytes:
-    """Sorted numbers as differences, with bytes of equal rank side by side, which compresses well."""
-    return np.diff(runs, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted numbers as compressed differences, with bytes of equal rank side by side."""
+    ranks = np.diff(runs, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(ranks.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    ranks = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(ranks.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _deal(texts: DataFrame, bits: int) -> DataFrame:
     """The distinct runs of some texts at a time, in ``2 ** bits`` groups."""
 
     def deal(batch: pa.RecordBatch) -> dict:
-        groups, packed = [], []
         everything = [t or b"" for t in batch.column(0).to_pylist()]
-        for i in range(0, len(everything), TEXTS):
-            runs = np.unique(word_runs(*numbered_words(everything[i : i + TEXTS])))
-            part = runs >> np.uint64(BEFORE_BITS) & np.uint64((1 << _SPLIT_BITS) - 1)
-            context = runs >> np.uint64(WORD_BITS + BEFORE_BITS)
-            group = (mix((context << np.uint64(_SPLIT_BITS) | part) + np.uint64(1)) >> np.uint64(64 - bits)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            found, first = np.unique(group[order], return_index=True)
-            groups.extend(found.tolist())
-            packed.extend(map(_pack, np.split(runs[order], first[1:]) if len(found) else []))
-        return {"group": groups, "runs": packed}
+        runs = _distinct(np.concatenate([word_runs(*numbered_words(everything[i : i + TEXTS])) for i in range(0, len(everything), TEXTS)]))
+        part = runs >> np.uint64(BEFORE_BITS) & np.uint64((1 << _SPLIT_BITS) - 1)
+        context = runs >> np.uint64(WORD_BITS + BEFORE_BITS)
+        group = mix((context << np.uint64(_SPLIT_BITS) | part) + np.uint64(1)) >> np.uint64(64 - bits)
+        # Short numbers are sorted in linear time.
+        group = group.astype(np.uint16 if bits <= 16 else np.int64)
+        order = np.argsort(group, kind="stable")
+        first = _firsts(group[order])
+        parts = np.split(runs[order], first[1:]) if len(first) else []
+        return {"group": group[order][first].astype(np.int64), "count": [len(p) for p in parts], "runs": [_pack(p) for p in parts]}
 
-    return map_batches(texts, deal, "group int, runs binary")
+    return map_batches(texts, deal, "group long, count long, runs binary")
 
 
 def _count(table: pa.Table) -> pa.Table:
     """Counts of one group: pairs that follow two words or more, and sums for each context."""
-    runs = np.unique(np.concatenate([_unpack(r) for r in table.column("runs").to_pylist()]))
-    pairs, n = np.unique(runs >> np.uint64(BEFORE_BITS), return_counts=True)
-    contexts, first = np.unique(pairs >> np.uint64(WORD_BITS), return_index=True)
+    runs = _distinct(np.concatenate([_unpack(r, n) for r, n in zip(table.column("runs").to_pylist(), table.column("count").to_pylist())]))
+    pairs = runs >> np.uint64(BEFORE_BITS)
+    first = _firsts(pairs)
+    n, pairs = np.diff(first, append=len(pairs)), pairs[first]
+    contexts = pairs >> np.uint64(WORD_BITS)
+    first = _firsts(contexts)
     often = n > 1
     sums = [np.add.reduceat(x.astype(np.int64), first) for x in (n, n == 1, n == 2, n == 3, n == 4)]
     nothing = np.zeros(often.sum(), np.int64)
-    columns = {"is_pair": np.repeat([True, False], [often.sum(), len(contexts)]), "key": np.concatenate([pairs[often], contexts]).astype(np.int64)}
+    columns = {"is_pair": np.repeat([True, False], [often.sum(), len(first)]), "key": np.concatenate([pairs[often], contexts[first]]).astype(np.int64)}
     values = [np.concatenate([n[often], sums[0]]), *(np.concatenate([nothing, s]) for s in sums[1:])]
     followers = np.diff(first, append=len(pairs))
     return pa.table({**columns, **dict(zip(("n", "n1", "n2", "n3", "n4"), values)), "followers": np.concatenate([nothing, followers])})
@@ -109,8 +124,8 @@ def train_words(texts: DataFrame, chars: int) -> WordModel:
     """Count the words of the UTF-8 texts in the only column, which have about ``chars`` characters."""
     bits = max(FEWEST_GROUPS, chars // GROUP_CHARS).bit_length() - 1
     sums = ["n", "n1", "n2", "n3", "n4", "followers"]
-    counts = _deal(texts, bits).groupBy("group").applyInArrow(_count, "is_pair boolean, key long, " + ", ".join(f"{c} long" for c in sums)).checkpoint()
-    contexts = counts.where("NOT is_pair").groupBy("key").agg(*[F.sum(c).alias(c) for c in sums]).checkpoint()
+    counts = stored(_deal(texts, bits).groupBy("group").applyInArrow(_count, "is_pair boolean, key long, " + ", ".join(f"{c} long" for c in sums)))
+    contexts = stored(counts.where("NOT is_pair").groupBy("key").agg(*[F.sum(c).alias(c) for c in sums]))
     once = contexts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in sums[1:5]]).first()
     cuts = (0.0, *discounts(once))
     more = F.col("followers") - F.col("n1") - F.col("n2")
@@ -133,12 +148,12 @@ def score_words(model: WordModel, words: list[bytes], codes: list[np.ndarray], b
     """
     pairs, which = np.unique((word_runs(words, codes) >> np.uint64(BEFORE_BITS)).astype(np.int64), return_inverse=True)
     n, total, cut = np.ones(len(pairs)), np.ones(len(pairs)), np.full(len(pairs), model.cuts[1])
-    stored = Arrays(model.pairs)
-    at, there = _look_up(stored["key"], pairs)
-    n[there] = stored["n"][at[there]]
-    stored = Arrays(model.contexts)
-    at, there = _look_up(stored["key"], pairs >> WORD_BITS)
-    total[there], cut[there] = stored["n"][at[there]], stored["cut"][at[there]]
+    known = Arrays(model.pairs)
+    at, there = _look_up(known["key"], pairs)
+    n[there] = known["n"][at[there]]
+    known = Arrays(model.contexts)
+    at, there = _look_up(known["key"], pairs >> WORD_BITS)
+    total[there], cut[there] = known["n"][at[there]], known["cut"][at[there]]
     # The run that is judged does not count.
     cuts = np.array(model.cuts)
     had, has = (cuts[np.minimum(k, 3).astype(np.int64)] for k in (n, n - 1))
