@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.side_files import distribute, local_copy
+from stratus.llm.side_files import distribute, local_copy, stored
 from stratus.llm.text import map_batches, mix, window_hashes
 
 ORDER = 4
 EDGE = "\n"
-SLICE_GRAMS = 4_000_000
+SLICE_GRAMS = 1_000_000
 
 
 def gram_keys(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,9 +96,11 @@ def smooth(counts: DataFrame, order: int = ORDER) -> DataFrame:
 def publish(table: DataFrame) -> str:
     """Give every executor the columns of a written table as arrays, sorted by ``key``; returns the name to find them by.
 
-    The driver holds one slice of the range of keys at a time.
+    The driver holds one slice of the range of keys at a time. The table is
+    sorted first, so that a slice is read without the others.
     """
     name, spark = f"table-{uuid.uuid4().hex}", table.sparkSession
+    table = stored(table.orderBy("key"))
     low, high, rows = table.agg(F.min("key"), F.max("key"), F.count("*")).first()
     low, high, slices = low or 0, high or 0, -(-rows // SLICE_GRAMS) or 1
     edges = [low + i * (high - low + 1) // slices for i in range(slices)] + [high + 1]
