@@ -8,11 +8,15 @@ the long layout on its own.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +29,14 @@ from stratus.sources.observations import PARTITION_COLUMNS
 
 #: Files written by one job share the job's id in their names, and with it their schema.
 _WRITE_JOB = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-#: Footers read at a time; each takes one small task on the cluster.
+#: Schemas that Spark reads at a time; each takes one small task on the cluster.
 _CONCURRENT_READS = 16
+#: With more files than this, their footers are compared on the cluster first.
+_FEW_FILES = 64
+#: Files of at most so many bytes are read whole for that; Spark infers the schemas of larger ones.
+_SMALL_FILE = 16 << 20
+#: Where Spark keeps its own types in a footer.
+_SPARK_TYPES = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 def parquet_files(spark: SparkSession, folder: str) -> list[str]:
@@ -41,17 +51,48 @@ def _read(spark: SparkSession, files: list[str], schema: T.StructType | None = N
     return (reader.schema(schema) if schema else reader).parquet(*files)
 
 
+def _footer_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The path of each file and a digest that is equal for files of equal schema."""
+    for batch in batches:
+        digests = []
+        for content in batch.column("content"):
+            footer = pq.read_metadata(pa.BufferReader(content.as_buffer()))
+            schema = footer.schema.to_arrow_schema().remove_metadata().to_string(show_field_metadata=False)
+            physical = [footer.schema.column(i).physical_type for i in range(len(footer.schema))]
+            spark_types = (footer.metadata or {}).get(_SPARK_TYPES)
+            digests.append(hashlib.sha256(f"{schema} {physical} {spark_types}".encode()).hexdigest())
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(digests, pa.string())], ["path", "digest"])
+
+
+def _sorted_by_footer(spark: SparkSession, groups: list[list[str]]) -> list[list[str]]:
+    """Join groups of files whose first members have equal footers, read on the cluster; large files stay apart."""
+    first = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([members[0] for members in groups])
+    small = first.where(F.col("length") <= _SMALL_FILE).select("path", "content")
+    digests = dict(small.mapInArrow(_footer_digests, "path string, digest string").collect())
+    joined = defaultdict(list)
+    for members in groups:
+        joined[digests.get(members[0], members[0])].extend(members)
+    return list(joined.values())
+
+
 def files_by_schema(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
-    """The files in groups of equal schema. Reads one footer for each write job, or for each other file."""
+    """The files in groups of equal schema.
+
+    Files of one write job are known to share it. Of many other files, one job
+    compares the footers, so that Spark infers each schema once and not for each file.
+    """
     jobs = defaultdict(list)
     for path in files:
         name = path.rsplit("/", 1)[-1]
         job = _WRITE_JOB.match(name)
         jobs[job[1] if job else path].append(path)
+    alike = list(jobs.values())
+    if len(alike) > _FEW_FILES:
+        alike = _sorted_by_footer(spark, alike)
     with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
-        schemas = list(pool.map(lambda members: _read(spark, members[:1]).schema, jobs.values()))
+        schemas = list(pool.map(lambda members: _read(spark, members[:1]).schema, alike))
     groups = {}
-    for schema, members in zip(schemas, jobs.values()):
+    for schema, members in zip(schemas, alike):
         groups.setdefault(schema.json(), (schema, []))[1].extend(members)
     return list(groups.values())
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stratus.sources import folder
 from stratus.sources.export import read_combined_csv, write_csv
 from stratus.sources.folder import files_by_schema, load_observation_folder, parquet_files
 from stratus.sources.station_files import ingest_station_files, numbered_lines, read_rejects
@@ -46,6 +47,23 @@ def test_folder_of_differing_files(spark, scratch_dir):
     assert (f"part-00000-{job}-c000.parquet", f"part-00001-{job}-c000.parquet") in groups and len(groups) == 5
 
 
+def test_schemas_of_many_files_are_inferred_once(spark, scratch_dir, monkeypatch):
+    for n in range(90):
+        write(scratch_dir, f"year={n}/{n}.parquet", {"station": ["A"], "day": [1], "element": ["TMAX"], ("value", "value_c", "windspeed")[n % 3]: [n if n % 2 else n / 2]})
+    inferred = []
+    read = folder._read
+
+    def counted(spark, files, schema=None):
+        inferred.append(files)
+        return read(spark, files, schema)
+
+    monkeypatch.setattr(folder, "_read", counted)
+    groups = files_by_schema(spark, parquet_files(spark, scratch_dir))
+    assert sorted(len(files) for _, files in groups) == [15] * 6 and len(inferred) == 6
+    for schema, files in groups:
+        assert {pq.read_schema(f.removeprefix("file:")).names[3] for f in files} == {schema.names[3]}
+
+
 def test_folder_without_stations_or_files(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/empty")
     assert load_observation_folder(spark, f"{scratch_dir}/empty").columns == ["station", "year", "month", "day", "element", "value_c", "windspeed"]
