@@ -78,7 +78,8 @@ def append_new_payloads(
         if not dates:
             return
         seen = read_dates(batch.sparkSession, sink_dir, empty.schema, dates).where(F.col("batch") != batch_id)
-        rows = transform(fresh.join(seen.select("payload_id"), "payload_id", "left_anti"))
+        # The sink grows with every batch, so its ids are shuffled and never broadcast through Spark's driver.
+        rows = transform(fresh.join(seen.select("payload_id").hint("merge"), "payload_id", "left_anti"))
         (
             rows.withColumn("batch", F.lit(batch_id).cast("long"))
             .hint("rebalance", "received_date")
@@ -99,12 +100,15 @@ def score_live_stream(
     """Score payloads as they land and append the scored rows to a Parquet sink.
 
     ``lookup`` is the stored baseline table; store it first so each micro-batch
-    reads it instead of recomputing the history. Returns the sink contents.
+    reads it instead of recomputing the history. The table is shuffled and not
+    broadcast, which would send it through Spark's driver with every batch.
+    Returns the sink contents.
     """
+    lookup = lookup.hint("merge")
 
     def score(new: DataFrame) -> DataFrame:
         scored = live.score_live(payloads.live_readings(new, dedupe=False), lookup, zone, threshold)
-        return scored.join(new.select("payload_id", "received_date"), "payload_id")
+        return scored.join(new.select("payload_id", "received_date").hint("merge"), "payload_id")
 
     stream = read_payload_stream(spark, landing_dir, files_per_trigger)
     return append_new_payloads(stream, score, sink_dir, checkpoint_dir).select(*LIVE_COLUMNS)

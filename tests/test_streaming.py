@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from stratus.operators import live as live_ops
 from stratus.plans import jobs
 from stratus.plans.history import History
+from stratus.schemas import PAYLOAD_SCHEMA
 from stratus.sources.payloads import live_readings
 from stratus.streaming import archive as archive_stream
 from stratus.streaming import baselines as baseline_stream
@@ -54,6 +57,30 @@ def test_score_stream_restart_and_redelivery(spark, sf0001, scratch_dir):
     assert_same_rows(spark_rows(counts), spark_rows(expected), ["station", "daily_flag", "readings"])
 
 
+def test_score_stream_broadcasts_no_growing_table(spark, scratch_dir, monkeypatch):
+    # Payloads and baselines are made up for the test.
+    body = '{"current_weather": {"time": "2024-03-05T12:00", "temperature": 9.5}}'
+    rows = spark.createDataFrame([(n, "A", SPLIT, body) for n in range(5)], PAYLOAD_SCHEMA)
+    lookup = spark.createDataFrame([("A", 3, 5, 1.0, 9.0)], "station string, month int, day int, daily_mean double, monthly_mean double")
+    lookup.write.parquet(f"{scratch_dir}/lookup")
+    plans = io.StringIO()
+    hint = type(rows).hint
+
+    def explained(df, name, *parameters):
+        if name == "rebalance":
+            with contextlib.redirect_stdout(plans):
+                df.explain()
+        return hint(df, name, *parameters)
+
+    monkeypatch.setattr(type(rows), "hint", explained)
+    for n in range(2):
+        _land(rows.where(F.col("payload_id") >= 3 * n), f"{scratch_dir}/landing")
+        out = live_stream.score_live_stream(
+            spark, f"{scratch_dir}/landing", spark.read.parquet(f"{scratch_dir}/lookup"), f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    assert [(r.payload_id, r.daily_flag, r.monthly_flag) for r in out.orderBy("payload_id").collect()] == [(n, "Above", "Average") for n in range(5)]
+    assert "SortMergeJoin" in plans.getvalue() and "Broadcast" not in plans.getvalue()
+
+
 def test_dedup_stream_keeps_each_delivery_once(spark, sf0001, scratch_dir):
     landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
     payloads = _payloads(spark, sf0001)
