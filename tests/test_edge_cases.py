@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.plans import jobs
+from stratus.operators import live
 from stratus.operators.forecast import forecast_daily_tmax
 from stratus.schemas import PAYLOAD_SCHEMA
 from stratus.sources import payloads
@@ -104,3 +105,15 @@ def test_live_days_equal_a_plain_count(spark, odd):
         flags = flag(top, daily.get((station, date.month, date.day))), flag(top, monthly.get((station, date.month)))
         expected.append((station, date, top, min(t for t, _ in readings), len(readings), len({h for _, h in readings}), *flags))
     assert sorted(map(tuple, jobs.live_daily_extremes(spark, odd).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_payload_conflicts_take_one_shuffle(spark, capsys):
+    # Payloads are made up for the test.
+    def row(n, temperature, wind="1.5", time="2024-03-05T12:00"):
+        return n, "A", dt.datetime(2024, 3, 5), f'{{"current_weather": {{"time": "{time}", "temperature": {temperature}, "windspeed": {wind}}}}}'
+
+    rows = [row(1, "9.5"), row(1, "9.5"), row(2, "8.5"), row(3, "null"), row(4, "0.0", time="b"), row(5, "-0.0", time="b"), row(6, "1", "2", "c"), row(7, "1", "3", "c")]
+    found = live.reading_payload_conflicts(spark.createDataFrame(rows, PAYLOAD_SCHEMA))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, found.collect())) == [("A", "2024-03-05T12:00", 3, 2, 1), ("A", "c", 2, 1, 2)]
