@@ -1,10 +1,9 @@
 """Incremental calendar-day baselines kept as running sums and counts.
 
-Batches of valid TMAX rows land as files; a streaming aggregation folds each
-batch into per-(station, month, day) sums and counts held in the checkpointed
-state store, and the current baseline is published after every batch. The
-checkpoint's file log records which batches were applied, so a restart never
-applies one twice. Sums of a batch split do not depend on order or split.
+Batches of valid TMAX rows land as files. A stream reduces each batch to sums and
+counts per (station, month, day) and merges them into the stored baseline, which
+has one row for each. The checkpoint's log records which files were applied, so a
+restart never applies one twice. Sums do not depend on order or split of the batches.
 """
 
 from __future__ import annotations
@@ -25,6 +24,9 @@ TMAX_BATCH_SCHEMA = T.StructType(
     ]
 )
 
+_KEYS = ("station", "month", "day")
+_STATE = "station string, month int, day int, sum_value double, n_obs long, batch long"
+
 
 def maintain_daily_baseline(
     spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -32,21 +34,30 @@ def maintain_daily_baseline(
 ) -> DataFrame:
     """Fold landed batches of valid TMAX rows into the stored baseline; returns the baseline.
 
+    Batches write the folders ``0`` and ``1`` of ``state_dir`` in turn, each from
+    what the batch before it left in the other one. So a batch that is retried
+    starts from the same sums again, and the newest complete baseline is never
+    written over.
+
     Output columns: station, month, day, sum_value, n_obs, daily_mean.
     """
     reader = spark.readStream.schema(TMAX_BATCH_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    sums = (
-        reader.parquet(landing_dir)
-        .groupBy("station", "month", "day")
-        .agg(F.sum("value_c").alias("sum_value"), F.count(F.lit(1)).alias("n_obs"))
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("daily_mean", F.col("sum_value") / F.col("n_obs")).write.mode(
-            "overwrite"
-        ).parquet(state_dir)
-
-    run_available(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
-    return spark.read.parquet(state_dir)
+    folders = [f"{state_dir}/{n}" for n in range(2)]
+    nothing = spark.createDataFrame([], _STATE)
+    for folder in folders:
+        nothing.write.mode("ignore").parquet(folder)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            nothing.write.mode("overwrite").parquet(folders[1])
+        before = batch.sparkSession.read.schema(_STATE).parquet(folders[(batch_id - 1) % 2]).drop("batch")
+        new = batch.groupBy(*_KEYS).agg(F.sum("value_c").alias("sum_value"), F.count(F.lit(1)).alias("n_obs"))
+        merged = before.unionByName(new).groupBy(*_KEYS).agg(F.sum("sum_value").alias("sum_value"), F.sum("n_obs").alias("n_obs"))
+        merged.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folders[batch_id % 2])
+
+    run_available(reader.parquet(landing_dir).writeStream.foreachBatch(merge), checkpoint_dir)
+    states = [spark.read.schema(_STATE).parquet(folder) for folder in folders]
+    newest = max(states, key=lambda state: state.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0])
+    return newest.drop("batch").withColumn("daily_mean", F.col("sum_value") / F.col("n_obs"))

@@ -166,3 +166,19 @@ def test_incremental_baseline_any_split(spark, sf0001, scratch_dir):
     out = baseline_stream.maintain_daily_baseline(spark, landing, state, ckpt)
     expected = jobs.daily_baseline(spark, sf0001, os.path.join(scratch_dir, "daily"))
     assert_same_rows(spark_rows(out), spark_rows(expected), ["station", "month", "day", "daily_mean", "n_obs"])
+
+
+def test_baseline_files_follow_the_rows_and_not_the_shuffle_partitions(spark, scratch_dir):
+    # Observations are made up for the test.
+    landing, state, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "state", "ckpt"))
+    for year in (2001, 2002, 2003):
+        rows = [("A", dt.date(year, 5, 1), 5, 1, float(year)), ("B", dt.date(year, 5, 2), 5, 2, 1.0)]
+        _land(spark.createDataFrame(rows, baseline_stream.TMAX_BATCH_SCHEMA).coalesce(1), landing)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        out = baseline_stream.maintain_daily_baseline(spark, landing, state, ckpt, files_per_trigger=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sorted(map(tuple, out.collect())) == [("A", 5, 1, 6006.0, 3, 2002.0), ("B", 5, 2, 3.0, 3, 1.0)]
+    assert sum(len(files) for folder in (state, ckpt) for _, _, files in os.walk(folder)) < 50
