@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -117,3 +119,15 @@ def test_payload_conflicts_take_one_shuffle(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert sorted(map(tuple, found.collect())) == [("A", "2024-03-05T12:00", 3, 2, 1), ("A", "c", 2, 1, 2)]
+
+
+def test_each_body_is_parsed_once(spark):
+    # The payload is made up for the test.
+    body = '{"current_weather": {"time": "2024-03-05T12:00", "temperature": 9.5, "windspeed": 3}}'
+    rows = spark.createDataFrame([(1, "A", dt.datetime(2024, 3, 5, 12), body)], PAYLOAD_SCHEMA)
+    readings = payloads.live_readings(rows)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        readings.explain()
+    assert plan.getvalue().count("from_json") == 1
+    assert [(r.payload_id, r.temperature, r.windspeed) for r in readings.collect()] == [(1, 9.5, 3.0)]
