@@ -53,35 +53,39 @@ def read_dates(spark: SparkSession, sink_dir: str, schema: StructType, dates: It
 
 
 def append_new_payloads(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_dir: str, checkpoint_dir: str,
+    stream: DataFrame, read: Callable[[DataFrame], DataFrame], sink_dir: str, checkpoint_dir: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     after: Callable[[list[dt.date | None], int], None] | None = None,
 ) -> DataFrame:
-    """Append ``transform`` of every payload that the sink does not hold yet; returns the sink's rows.
-
-    ``transform`` gets payloads and returns rows with ``payload_id`` and
-    ``received_date``, at most one for each payload. Copies of a delivery share
-    ``received_at``, so repeats can only be among the rows of the same dates.
-    The sink has a folder for each date, and a batch opens only those of its own
-    dates, however long the sink has been growing. Nothing is dropped for being
-    late or out of order, and no state is kept in memory. A batch that is retried
-    replaces its own earlier output. ``after`` is called with the dates and the
+    """Append every payload that the sink does not hold yet; returns the sink's rows.
+
+    ``read`` turns payloads into rows with ``payload_id`` and ``received_date``, at
+    most one for each; ``finish`` completes the rows that are new. Payloads are dealt
+    by id first, so that few large files are read by many tasks.
+
+    Copies of a delivery share ``received_at``, so repeats can only be among the rows
+    of the same dates. The sink has a folder for each date, and a batch opens only
+    those of its own dates, however long the sink has been growing. Nothing is dropped
+    for being late or out of order, and no state is kept in memory. A batch that is
+    retried replaces its own earlier output. ``after`` is called with the dates and the
     number of each batch when its rows are written.
     """
     spark = stream.sparkSession
     dated = F.to_date("received_at").alias("received_date")
-    empty = transform(spark.createDataFrame([], PAYLOAD_SCHEMA).select("*", dated)).withColumn("batch", F.lit(0).cast("long"))
+    nothing = spark.createDataFrame([], PAYLOAD_SCHEMA).select("*", dated)
+    empty = finish(read(nothing)).withColumn("batch", F.lit(0).cast("long"))
     _create_folder(empty, sink_dir, "received_date", "batch")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["payload_id"]).select("*", dated)
-        dates = [r[0] for r in fresh.select("received_date").distinct().collect()]
+        dates = [r[0] for r in batch.select(dated).distinct().collect()]
         if not dates:
             return
         seen = read_dates(batch.sparkSession, sink_dir, empty.schema, dates).where(F.col("batch") != batch_id)
         # The sink grows with every batch, so its ids are shuffled and never broadcast through Spark's driver.
-        rows = transform(fresh.join(seen.select("payload_id").hint("merge"), "payload_id", "left_anti"))
+        fresh = read(batch.select("*", dated).repartition("payload_id")).join(seen.select("payload_id").hint("merge"), "payload_id", "left_anti")
         (
-            rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            finish(fresh.dropDuplicates(["payload_id"]))
+            .withColumn("batch", F.lit(batch_id).cast("long"))
             .hint("rebalance", "received_date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("received_date", "batch").parquet(sink_dir)
@@ -106,12 +110,14 @@ def score_live_stream(
     """
     lookup = lookup.hint("merge")
 
+    def readings(landed: DataFrame) -> DataFrame:
+        return payloads.live_readings(landed, dedupe=False).withColumn("received_date", F.to_date("received_at"))
+
     def score(new: DataFrame) -> DataFrame:
-        scored = live.score_live(payloads.live_readings(new, dedupe=False), lookup, zone, threshold)
-        return scored.join(new.select("payload_id", "received_date").hint("merge"), "payload_id")
+        return live.score_live(new, lookup, zone, threshold, keep=["received_date"])
 
     stream = read_payload_stream(spark, landing_dir, files_per_trigger)
-    return append_new_payloads(stream, score, sink_dir, checkpoint_dir).select(*LIVE_COLUMNS)
+    return append_new_payloads(stream, readings, sink_dir, checkpoint_dir, finish=score).select(*LIVE_COLUMNS)
 
 
 def live_stream_dedup(

@@ -79,6 +79,8 @@ def test_score_stream_broadcasts_no_growing_table(spark, scratch_dir, monkeypatc
             spark, f"{scratch_dir}/landing", spark.read.parquet(f"{scratch_dir}/lookup"), f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
     assert [(r.payload_id, r.daily_flag, r.monthly_flag) for r in out.orderBy("payload_id").collect()] == [(n, "Above", "Average") for n in range(5)]
     assert "SortMergeJoin" in plans.getvalue() and "Broadcast" not in plans.getvalue()
+    # Each of the two batches is joined with the stored ids and with the baselines, and with nothing else.
+    assert plans.getvalue().count("SortMergeJoin") == 4
 
 
 def test_dedup_stream_keeps_each_delivery_once(spark, sf0001, scratch_dir):
