@@ -131,3 +131,12 @@ def test_each_body_is_parsed_once(spark):
         readings.explain()
     assert plan.getvalue().count("from_json") == 1
     assert [(r.payload_id, r.temperature, r.windspeed) for r in readings.collect()] == [(1, 9.5, 3.0)]
+
+
+def test_conflict_groups_stay_spread_over_all_partitions(spark):
+    # Payloads are made up for the test.
+    body = '{{"current_weather": {{"time": "2024-03-05T12:{:02}", "temperature": {}}}}}'
+    rows = [(60 * t + m, "A", dt.datetime(2024, 3, 5, 13), body.format(m, t)) for t in (1, 2) for m in range(60)]
+    found = live.reading_payload_conflicts(spark.createDataFrame(rows, PAYLOAD_SCHEMA))
+    assert found.count() == 60
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
