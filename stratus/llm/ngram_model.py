@@ -116,8 +116,9 @@ def publish(table: DataFrame) -> str:
     return name
 
 
-@lru_cache(maxsize=8)
-def _array(file: str, kind: type) -> np.ndarray:
+@lru_cache(maxsize=16)
+def array(file: str, kind: type) -> np.ndarray:
+    """A distributed file of numbers, mapped into memory."""
     path = local_copy(file)
     return np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
 
@@ -129,7 +130,7 @@ class Arrays:
         self.name = name
 
     def __getitem__(self, column: str) -> np.ndarray:
-        return _array(f"{self.name}.{column}", np.int64 if column == "key" else np.float32)
+        return array(f"{self.name}.{column}", np.int64 if column == "key" else np.float32)
 
 
 def score(name: str, words: list[str], order: int = ORDER) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.ngram_model import ORDER, count_grams, publish, score, smooth
-from stratus.llm.side_files import stored
+from stratus.llm.side_files import freed_shuffles, stored
 from stratus.llm.text import map_batches, mix, utf8, window_hashes
 from stratus.llm.word_model import TEXTS, WordModel, numbered_words, score_words, train_words
 from stratus.workspace import checkpoint_root
@@ -24,9 +24,12 @@ ORDER_REACH = 2.0
 def repeated_words(codes: np.ndarray) -> int:
     """Words inside three-word windows that occur twice or more; ``codes`` has a number for each distinct word."""
     windows = window_hashes(mix(codes.astype(np.uint64)), 3)
-    _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
+    ordered = np.sort(windows)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
+        return 0
     twice = np.zeros(len(codes) + 2, bool)
-    twice[2 : len(windows) + 2] = counts[which] > 1
+    twice[2 : len(windows) + 2] = np.isin(windows, again)
     return int((twice[2:] | twice[1:-1] | twice[:-2]).sum())
 
 
@@ -75,13 +78,14 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_root(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"), utf8(text_col).alias("_text"))
-    counts = count_grams(source.select("_text"), order).checkpoint()
-    chars = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = _measure(source, publish(stored(smooth(counts, order))), train_words(source.select("_text"), chars), kind, order)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     symbols = F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1))
-    # Rounding makes equal texts equal, also where a language has no others and its bands no width.
-    measured = rows.withColumn("base_failed", failed).withColumns({name: F.round(-F.col(total) / symbols, 9) for name, total in (("log_perplexity", "log_p"), ("spelling_perplexity", "spelling"))}).drop("log_p", "spelling").checkpoint()
+    with freed_shuffles(docs.sparkSession):
+        counts = count_grams(source.select("_text"), order).checkpoint()
+        chars = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        rows = _measure(source, publish(stored(smooth(counts, order))), train_words(source.select("_text"), chars), kind, order)
+        # Rounding makes equal texts equal, also where a language has no others and its bands no width.
+        measured = rows.withColumn("base_failed", failed).withColumns({name: F.round(-F.col(total) / symbols, 9) for name, total in (("log_perplexity", "log_p"), ("spelling_perplexity", "spelling"))}).drop("log_p", "spelling").checkpoint()
     order_cost = F.round(F.col("log_perplexity") - F.col("spelling_perplexity"), 9)
     quartiles = measured.where("NOT base_failed").groupBy("lang").agg(
         *[F.percentile_approx(value, [0.25, 0.75]).alias(name) for value, name in (("spelling_perplexity", "q"), (order_cost, "o"))]

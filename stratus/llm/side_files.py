@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.workspace import fresh_dir
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each job when it ends, not when the driver next collects garbage.
+
+    Meant for jobs whose results are written: nothing reads their shuffle files again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(table: DataFrame) -> DataFrame:
     """The table, written and read back: like a checkpoint, but compressed."""
     folder = fresh_dir(table.sparkSession, "tables")

@@ -5,6 +5,7 @@ All texts, URLs, pages and credentials are made up for these tests.
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import time
@@ -13,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.llm import tokens
 from stratus.llm.decontamination import find_passages
@@ -24,12 +26,13 @@ from stratus.llm.quality import quality_report
 from stratus.llm.queries import secret_spans
 from stratus.llm.secrets import MarkovModels, scan_secrets, scan_text, train_models
 from stratus.llm.sharding import communication_matrix, hypergeometric, shard_rows
+from stratus.llm.side_files import freed_shuffles, local_copy, stored
 from stratus.llm.string_samples import labelled_samples
 from stratus.llm.substring_dedup import remove_repeats
 from stratus.llm.token_files import token_checksums, write_tokens
 from stratus.llm.tokens import WordTokens
 from stratus.llm.url_filter import filter_urls
-from stratus.llm.word_model import numbered_words, score_words, train_words
+from stratus.llm.word_model import MANY, numbered_words, score_words, train_words
 from tests.llm import brute_force
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -300,6 +303,37 @@ def test_word_order_model(spark):
     assert np.allclose(found, brute_force.word_order_scores(docs, lambda w: -0.5 - len(w), model.cuts))
 
 
+def test_stored_word_pairs_take_four_bytes(spark):
+    rng = random.Random(9)
+    docs = [" ".join(rng.choice("abcdefgh") for _ in range(400)).encode() for _ in range(12)] + [b"x y", b"a x y", b"a z", b""]
+    model = train_words(spark.createDataFrame([(bytearray(t),) for t in docs], "text binary"), 1)
+    before = {}
+    for text in docs:
+        words = [None, None, *text.split()]
+        for first, second, third in zip(words, words[1:], words[2:]):
+            before.setdefault((second, third), set()).add(first)
+    assert max(map(len, before.values())) < MANY
+    assert os.path.getsize(local_copy(f"{model.pairs}.packed")) == 4 * sum(len(b) > 1 for b in before.values())
+    # Pairs that follow many different words are counted in full.
+    docs = [f"n{i} a b c n{i % 25} b a".encode() for i in range(40)] + docs
+    model = train_words(spark.createDataFrame([(bytearray(t),) for t in docs], "text binary"), 1)
+    words, codes = numbered_words(docs)
+    found = score_words(model, words, codes, np.array([-0.5 - len(w) for w in words]))
+    assert np.allclose(found, brute_force.word_order_scores(docs, lambda w: -0.5 - len(w), model.cuts))
+
+
+def test_finished_jobs_leave_no_shuffle_files(spark):
+    folders = [str(f) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffled():
+        return {f for d in folders for f in glob.glob(f"{d}/*/shuffle_*.data")}
+
+    before = shuffled()
+    with freed_shuffles(spark):
+        stored(spark.range(1000).groupBy(F.col("id") % 7).count())
+    assert shuffled() <= before
+
+
 def test_shuffled_words_are_less_likely(spark):
     rng = random.Random(8)
     phrases = [[f"w{rng.randrange(400)}" for _ in range(6)] for _ in range(60)]
