@@ -18,6 +18,7 @@ are ranges of packed pairs: one after the other, they are sorted.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -60,9 +61,8 @@ class WordModel(NamedTuple):
 
 def numbered_words(texts: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
     """The distinct words of some texts, and each text as numbers of these."""
-    index: defaultdict[bytes, int] = defaultdict()
-    # A new word takes the number of those before it.
-    index.default_factory = index.__len__
+    # A new word takes the next number. The counter does not refer to the index, so the words are freed on return.
+    index: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)
     codes = [np.fromiter(map(index.__getitem__, t.split()), np.int64) for t in texts]
     return list(index), codes
 

@@ -5,6 +5,7 @@ All texts, URLs, pages and credentials are made up for these tests.
 
 from __future__ import annotations
 
+import gc
 import glob
 import os
 import random
@@ -286,6 +287,16 @@ def test_words_give_the_ids_of_whole_texts(monkeypatch):
         assert [ids.tolist() for ids in WordTokens(TOKENIZER).encode(texts)] == whole
 
 
+def test_numbered_words_are_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        assert numbered_words([b"a b a", b"c b"])[0] == [b"a", b"b", b"c"]
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_quality(spark):
     docs = corpus()
     rows = quality_report(table(spark, docs)).orderBy("doc_id").collect()
