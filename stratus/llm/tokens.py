@@ -21,32 +21,34 @@ CACHED_WORDS = 450_000
 CHUNK_CHARS = 2_000_000
 #: Before a space that follows a word, wherever white space runs on.
 _CUT = re.compile(r"(?<=\S)(?= )")
-_RUNS = re.compile(r" (?<=\s )")
+#: A space or line break behind white space.
+_RUNS = re.compile(r"[ \n](?<=\s[ \n])")
 #: Signs that make up a token run of their own behind a letter or digit.
 _SIGNS = ".,!?;:$%&*#"
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _OTHERS = [b for b in range(256) if b not in _PRINTABLE]
 #: How byte-level vocabularies write each byte: printable ones as themselves, the others from U+0100 on.
 _BYTE_SIGNS = "".join(chr(b if b in _PRINTABLE else 0x100 + _OTHERS.index(b)) for b in range(256))
-#: Letters, which are merged as one run with the space before them, and signs, which are the next.
-_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:$%&*#]*")
+#: Letters, which are merged as one run with the space before them, and signs, which are the next. A line break is a run of its own.
+_PLAIN = re.compile(r"\n?[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:$%&*#]*")
 
 
 def cut(text: str) -> list[str]:
     """The words of a text as cache keys.
 
-    A word that follows a single space is its own key, without the space; any
-    other stretch of text is marked by a space in front.
+    A word that follows a single space is its own key, without the space; one
+    that follows a single line break is a key with it. Any other stretch of text
+    is marked by a space in front.
     """
     if _RUNS.search(text) or text[:1] == " ":
         return [" " + part for part in _CUT.split(text)]
-    words = text.split(" ")
+    words = text.replace("\n", " \n").split(" ")
     words[0] = " " + words[0]
     return words
 
 
 def _text_of(key: str) -> str:
-    return key[1:] if key[:1] == " " else " " + key
+    return key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key
 
 
 class WordTokens:
@@ -73,16 +75,17 @@ class WordTokens:
         if len(kept) <= CACHED_WORDS // 2:
             self._add([keys[i] for i in kept.tolist()], ids, sizes)
 
-    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``_encode``, for plain words behind a space, which go to the merges without being cut up first."""
+    def _merge(self, words: list[str], gap: str) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, for plain words behind ``gap``, a space or line break; they go to the merges without being cut up first."""
         if not words:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         merge, signs = self.tokenizer.model.tokenize, {"": []}
         ids, sizes = array("I"), array("q")
         stems = [word.rstrip(_SIGNS) for word in words]
-        pieces = charmap_decode((" " + "\n ".join(stems)).encode(), "strict", _BYTE_SIGNS)[0].split(_BYTE_SIGNS[ord("\n")])
+        space, before = (" ", []) if gap == " " else ("", [t.id for t in merge(_BYTE_SIGNS[ord(gap)])])
+        pieces = charmap_decode((space + f"\n{space}".join(stems)).encode(), "strict", _BYTE_SIGNS)[0].split(_BYTE_SIGNS[ord("\n")])
         for word, stem, piece in zip(words, stems, pieces):
-            found = [t.id for t in merge(piece)]
+            found = before + [t.id for t in merge(piece)]
             if len(stem) < len(word):
                 rest = word[len(stem) :]
                 if rest not in signs:
@@ -111,10 +114,11 @@ class WordTokens:
 
     def _learn(self, fresh: set[str]) -> None:
         """Encode words that are not known yet."""
-        plain, others = [], []
+        plain, lines, others = [], [], []
         for word in fresh:
-            (plain if _PLAIN.fullmatch(word) else others).append(word)
-        self._add(plain, *self._merge(plain))
+            (others if not _PLAIN.fullmatch(word) else lines if word[0] == "\n" else plain).append(word)
+        self._add(plain, *self._merge(plain, " "))
+        self._add(lines, *self._merge([word[1:] for word in lines], "\n"))
         self._add(others, *self._encode(list(map(_text_of, others))))
 
     def _find(self, words: list[str]) -> np.ndarray:

@@ -287,6 +287,14 @@ def test_words_give_the_ids_of_whole_texts(monkeypatch):
         assert [ids.tolist() for ids in WordTokens(TOKENIZER).encode(texts)] == whole
 
 
+def test_words_at_line_breaks_are_met_again():
+    words = WordTokens(TOKENIZER)
+    words.encode(["a two b", "a c\nthree b"])
+    known = len(words.index)
+    assert words.encode(["a two\nthree b"])[0].tolist() == words.tokenizer.encode("a two\nthree b", add_special_tokens=False).ids
+    assert len(words.index) == known
+
+
 def test_numbered_words_are_freed_at_once():
     gc.collect()
     gc.disable()
